@@ -1,4 +1,4 @@
-"""Session construction and the shared storage folder jobs write into."""
+"""Session construction and the shared folder that jobs write into."""
 
 from __future__ import annotations
 
@@ -27,21 +27,24 @@ def build_session(master: str | None = None, app: str = "marketlens", conf: dict
 
 
 def storage_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints, table versions and exports.
+    """The shared folder for checkpoints, table versions, archives and exports.
 
-    It is the cluster's ``spark.checkpoint.dir``.  When the session names none,
-    the warehouse folder (shared storage on a cluster) is used and registered
-    as the checkpoint folder, so ``DataFrame.checkpoint`` works as well.
+    It is the folder the cluster names in ``spark.checkpoint.dir``.  When the
+    session names none (a local test session), the RDD checkpoint folder set on
+    the context is used, and failing that the SQL warehouse folder, which is
+    shared storage on a cluster.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/marketlens"
-        spark.conf.set("spark.checkpoint.dir", root)
+    root = root.rstrip("/")
     if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root + "/rdd-checkpoints")
-    return root.rstrip("/")
+        spark.sparkContext.setCheckpointDir(root + "/rdd")
+    return root
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
-    """A folder of its own for one run of ``job`` under the shared root."""
-    return f"{storage_root(spark)}/{job}/{uuid.uuid4().hex}"
+    """A fresh folder for one run of ``job`` under the shared root."""
+    return f"{storage_root(spark)}/marketlens/{job}/{uuid.uuid4().hex}"

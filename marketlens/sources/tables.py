@@ -1,14 +1,50 @@
-"""Reading the landed tables (one Parquet dataset per table name)."""
+"""Reading and writing the stored tables (one Parquet dataset per table)."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from ..session import run_folder
 
-def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Read table ``name`` stored as ``{base}/{name}.parquet``.
 
-    Only a lazy scan is built: later ``select``/``where`` calls are pruned and
-    pushed into the Parquet reader by the optimizer.
+def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | None = None) -> DataFrame:
+    """Lazy scan of table ``name`` stored as ``{base}/{name}.parquet``.
+
+    Later ``select``/``where`` calls are pruned and pushed into the Parquet
+    reader by the optimizer; ``columns`` narrows the scan explicitly.
     """
-    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    return df.select(*columns) if columns else df
+
+
+def scan_table(spark: SparkSession, base: str, name: str, columns=None, where=None, limit: int | None = None) -> DataFrame:
+    """Projected, filtered scan: the filter reaches the Parquet reader as a pushed predicate."""
+    df = read_table(spark, base, name)
+    if where is not None:
+        df = df.where(where)
+    if columns:
+        df = df.select(*columns)
+    if limit is not None:
+        df = df.limit(limit)
+    return df
+
+
+def write_version(df: DataFrame, job: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Write ``df`` as a new version of a table and return a scan of that version.
+
+    A merge never overwrites its own input: each run writes a fresh folder under
+    the shared storage root and readers switch to it.  Reading the written files
+    back also cuts the lineage, so a lost executor recomputes nothing upstream.
+    """
+    spark = df.sparkSession
+    path = run_folder(spark, job)
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return spark.read.parquet(path)
+
+
+def append_rows(df: DataFrame, path: str) -> None:
+    """Append rows to the table at ``path``; an empty frame writes nothing new."""
+    df.write.mode("append").parquet(path)
