@@ -1,0 +1,3 @@
+"""Reference SQL (DuckDB dialect, tables as views under their names) for jobs whose result SQL states exactly."""
+
+ALL: dict[str, str] = {}
