@@ -314,3 +314,147 @@ def raw_result_landing(spark: SparkSession, base: str) -> DataFrame:
     out = d.select(F.col("entity").alias("query_id"), F.explode("j.rows").alias("data"),
                    F.col("fetched_at").alias("ingested_at"), "seq")
     return write_version(out, "raw_results")
+
+
+# -- free-form shapes -------------------------------------------------------------
+
+def unpivot_fundamentals(wide: DataFrame, metrics: list[str], symbol: str = "symbol", ts: str = "ts",
+                         source: str = "source") -> DataFrame:
+    """Wide company statements to long indicator rows named ``{symbol}_{metric}`` (NULL metrics dropped)."""
+    long = wide.unpivot([symbol, ts, source], metrics, "metric", "value")
+    return long.where(F.col("value").isNotNull()).select(
+        F.concat_ws("_", F.col(symbol), F.col("metric")).alias("series"), F.lit("global").alias("entity"),
+        F.col(ts).alias("ts"), F.col(source).alias("source"), F.col("value").cast("double").alias("value"))
+
+
+def fundamentals_unpivot(spark: SparkSession, base: str) -> DataFrame:
+    """Per-coin daily statements (price, market cap, traded volume) as ``{symbol}_{metric}`` indicator rows.
+
+    The statements are built from saved coin-series responses: one wide row
+    per coin and day, the latest delivery winning, then unpivoted.
+    """
+    coin = pl.entries(pl.parse(pl.of_source(payloads(spark, base), "coin_series"), COIN_SERIES), F.col("j.prices"))
+    wide = coin.select(
+        F.col("entity").alias("symbol"), epoch_millis(F.get(F.col("e"), 0)).alias("ts"), F.col("source"),
+        pl.num(F.get(F.col("e"), 1)).alias("price"),
+        pl.num(F.get(F.get(F.col("j.market_caps"), F.col("pos")), 1)).alias("market_cap"),
+        pl.num(F.get(F.get(F.col("j.total_volumes"), F.col("pos")), 1)).alias("total_volume"), "seq", "pos")
+    wide = keep_one(wide.where(F.col("ts").isNotNull()), ["symbol", "ts"], ["seq", "pos"], "max")
+    return unpivot_fundamentals(wide, ["price", "market_cap", "total_volume"])
+
+
+def numeric_fields(spark: SparkSession, base: str) -> DataFrame:
+    """Each top-level numeric field of a response object as an ``{entity}_{key}`` indicator row.
+
+    Numbers and booleans (as 0 or 1) count; numeric text does not.  Bodies
+    are parsed as variants, so any open object works without a schema.
+    """
+    p = pl.unique_payloads(payloads(spark, base)).where(pl.is_valid_json(F.col("body")))
+    v = p.select("entity", "source", "fetched_at", "seq", F.parse_json("body").alias("v")).where(
+        F.schema_of_variant("v").startswith("OBJECT"))
+    v.createOrReplaceTempView("_numeric_field_bodies")
+    fields = spark.sql(
+        "SELECT b.entity, b.source, b.fetched_at, b.seq, f.key, f.value, schema_of_variant(f.value) AS kind "
+        "FROM _numeric_field_bodies b, LATERAL variant_explode(b.v) AS f")
+    numeric = fields.where(F.col("kind").isin("BIGINT", "DOUBLE", "FLOAT", "BOOLEAN") | F.col("kind").startswith("DECIMAL"))
+    value = F.when(F.col("kind") == "BOOLEAN", F.expr("cast(variant_get(value, '$', 'boolean') as double)")) \
+        .otherwise(F.expr("variant_get(value, '$', 'double')"))
+    return numeric.select(F.concat_ws("_", "entity", "key").alias("series"), F.lit("global").alias("entity"),
+                          F.col("fetched_at").alias("ts"), "source", value.alias("value"), "seq")
+
+
+def valuation_columns(bars_df: DataFrame, change_pct: str | None = None, split_factor: str | None = None,
+                      shares: str | None = None, vendor_adjusted: str | None = None) -> DataFrame:
+    """Adjusted close and market capitalisation.
+
+    Adjusted close is the vendor's column when given, else ``close * (1 +
+    change% / 100)`` when a change column is given, else ``close * split
+    factor`` (factor 1 when absent).  Market cap is ``close * shares``
+    (shares 1 when absent).
+    """
+    close = F.col("close")
+    if vendor_adjusted:
+        adj = F.coalesce(F.col(vendor_adjusted), close)
+    elif change_pct:
+        adj = close * (1 + F.coalesce(F.col(change_pct), F.lit(0.0)) / 100)
+    else:
+        adj = close * (F.coalesce(F.col(split_factor), F.lit(1.0)) if split_factor else F.lit(1.0))
+    cap = close * (F.coalesce(F.col(shares), F.lit(1.0)) if shares else F.lit(1.0))
+    return bars_df.withColumn("adjusted_close", adj).withColumn("market_cap", cap)
+
+
+def valuation_columns_job(spark: SparkSession, base: str) -> DataFrame:
+    """Prepared bars with adjusted close and market capitalisation.
+
+    The bars table carries no vendor change, split or share columns, so for
+    crypto pairs the coin's circulating supply (market cap over price, from
+    the latest saved coin-series response of the coin) serves as the share
+    count; other bars use the defaults (factor 1, shares 1).
+    """
+    from .market import bars
+
+    coin = pl.entries(pl.parse(pl.of_source(payloads(spark, base), "coin_series"), COIN_SERIES), F.col("j.prices"))
+    supply = coin.select(
+        F.upper(F.col("entity")).alias("coin"), "seq", "pos",
+        F.try_divide(pl.num(F.get(F.get(F.col("j.market_caps"), F.col("pos")), 1)), pl.num(F.get(F.col("e"), 1))).alias("supply"))
+    supply = keep_one(supply.where(F.col("supply").isNotNull()), ["coin"], ["seq", "pos"], "max").select(
+        F.concat(F.col("coin"), F.lit("-USD")).alias("symbol"), "supply")
+    b = bars(spark, base).join(supply, "symbol", "left")
+    out = valuation_columns(b, shares="supply")
+    return out.select("symbol", "resolution", "source", "ts", "close", "adjusted_close", "market_cap")
+
+
+def csv_corpus_ingest(spark: SparkSession, base: str, paths: list[str] | None = None) -> DataFrame:
+    """Read CSV post files with every column as text, skipping bad lines and missing files, then clean them.
+
+    ``paths`` name the CSV files (globs allowed); missing ones are skipped.
+    Without paths, the corpus is the ``posts`` table exported as one CSV set
+    per source under the shared folder, read back the same way.  Cleaning
+    drops NULL text, keeps one row per id (lowest seq), trims, and keeps
+    texts of at least 6 characters.
+    """
+    from ..functions.text import strip_ws
+    from ..streaming.common import folder_exists
+
+    if paths is None:
+        folder = run_folder(spark, "csv_corpus")
+        posts = read_table(spark, base, "posts", ["source", "id", "seq", "text", "username"])
+        posts.write.partitionBy("source").option("header", True).option("escape", '"').option("multiLine", True).csv(folder)
+        paths = [f"{folder}/source=*/*.csv"]
+    existing = [p for p in paths if "*" in p or folder_exists(spark, p)]
+    if not existing:
+        return spark.createDataFrame([], "id string, seq string, text string")
+    raw = (spark.read.option("header", True).option("mode", "DROPMALFORMED").option("multiLine", True)
+           .option("escape", '"').option("ignoreMissingFiles", True).csv(existing))
+    raw = raw.where(F.col("text").isNotNull())
+    one = keep_one(raw, ["id"], F.col("seq").try_cast("bigint"), "min").select(*raw.columns)
+    return one.withColumn("text", strip_ws(F.col("text"))).where(F.length("text") >= 6)
+
+
+def wallet_flow_report(spark: SparkSession, base: str, capital: float = 1000.0) -> DataFrame:
+    """Flow log, per-wallet totals, a daily net-flow price proxy, a baseline trade summary and an export.
+
+    Side outputs under the shared folder: the appended flow log, the replaced
+    ``wallet_analysis`` table (per-wallet totals), the trade summary and the
+    flow log as JSON lines.  Returns the daily series (day, net, close).
+    """
+    from pyspark.sql import Window
+
+    flows = wallet_flow_rows(payloads(spark, base))
+    root = run_folder(spark, "wallet_flow_report")
+    flows.write.mode("append").parquet(f"{root}/wallet_flows")
+    log = spark.read.parquet(f"{root}/wallet_flows")
+    log.groupBy("wallet").agg(F.sum("inflow").alias("total_inflow"), F.sum("outflow").alias("total_outflow")).withColumn(
+        "net_flow", F.col("total_inflow") - F.col("total_outflow")).write.mode("overwrite").parquet(f"{root}/wallet_analysis")
+    daily = log.where(F.col("ts").isNotNull()).groupBy(F.to_date("ts").alias("day")).agg(
+        F.sum(F.col("inflow") - F.col("outflow")).alias("net"))
+    # One row per calendar day: a few hundred rows a year, so one ordered partition is small.
+    daily = daily.withColumn("close", F.sum("net").over(
+        Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    daily.write.mode("overwrite").parquet(f"{root}/daily")
+    daily = spark.read.parquet(f"{root}/daily")
+    buys = daily.where(F.col("close") > 0)
+    buys.agg(F.count(F.lit(1)).alias("trades"), F.coalesce(F.sum(F.col("close") - F.col("close")), F.lit(0.0)).alias("profit")) \
+        .withColumn("final_capital", F.lit(float(capital)) + F.col("profit")).write.mode("overwrite").parquet(f"{root}/trade_summary")
+    log.write.option("ignoreNullFields", False).json(f"{root}/export")
+    return daily.select("day", "net", "close")
