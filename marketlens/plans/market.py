@@ -223,3 +223,145 @@ def symbol_news_sentiment(spark: SparkSession, base: str) -> DataFrame:
     b = latest_bars(read_table(spark, base, "bars"))
     return b.join(per_symbol, "symbol", "left").select(
         *BAR_OUT, "close", F.coalesce("_s", F.lit(0.0)).alias("news_sentiment"))
+
+
+# -- Reference SQL (DuckDB; tables as views under their names) ---------------------
+
+PREPARED_BARS_SQL = """
+WITH prepared AS (
+  SELECT symbol, ts, resolution, source, open, high, low, close, volume, asset_type, social_score, fetched_at, seq
+  FROM (SELECT *, row_number() OVER (PARTITION BY symbol, resolution, source, ts ORDER BY seq DESC) AS rn FROM bars)
+  WHERE rn = 1 AND close IS NOT NULL)
+"""
+"""Latest delivery of each bar, bars without a close dropped."""
+
+_S = "PARTITION BY symbol, resolution, source"
+_W = f"{_S} ORDER BY ts"
+
+MOVING_AVERAGE_SQL = PREPARED_BARS_SQL + f"""
+SELECT symbol, resolution, source, ts, close,
+       avg(close) OVER ({_W} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS ma
+FROM prepared"""
+
+ROLLING_VOLATILITY_SQL = PREPARED_BARS_SQL + f"""
+SELECT symbol, resolution, source, ts, close,
+       CASE WHEN count(*) OVER w = 60 THEN stddev_samp(close) OVER w END AS volatility
+FROM prepared WINDOW w AS ({_W} ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)"""
+
+PRICE_MOMENTUM_SQL = PREPARED_BARS_SQL + f"""
+SELECT symbol, resolution, source, ts, close, close - lag(close) OVER ({_W}) AS momentum FROM prepared"""
+
+_RETURNS = PREPARED_BARS_SQL + f""",
+returns AS (
+  SELECT *, CASE WHEN prev IS NULL THEN 0.0 WHEN prev = 0 AND close = 0 THEN 0.0 WHEN prev = 0 THEN NULL
+                 ELSE close / prev - 1 END AS ret
+  FROM (SELECT *, lag(close) OVER ({_W}) AS prev FROM prepared))
+"""
+
+PCT_CHANGE_RETURNS_SQL = _RETURNS + "SELECT symbol, resolution, source, ts, close, ret FROM returns"
+
+CUMULATIVE_RETURN_SQL = _RETURNS + f"""
+SELECT symbol, resolution, source, ts, close,
+       CASE WHEN max(CASE WHEN ret IS NULL THEN 1 ELSE 0 END) OVER r = 0 THEN product(1 + ret) OVER r - 1 END AS cum_return
+FROM returns WINDOW r AS ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)"""
+
+ANNUALIZED_VOLATILITY_SQL = _RETURNS + f"""
+SELECT symbol, resolution, source, ts, close,
+       stddev_samp(ret) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) * sqrt(252) AS ann_vol
+FROM returns"""
+
+_VOLUME_Z = f"""
+  CASE WHEN volume IS NULL OR stddev_samp(volume) OVER z20 IS NULL OR stddev_samp(volume) OVER z20 = 0 THEN NULL
+       ELSE (volume - avg(volume) OVER z20) / stddev_samp(volume) OVER z20 END"""
+_Z20 = f"z20 AS ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)"
+
+ROLLING_ZSCORE_SQL = PREPARED_BARS_SQL + f"""
+SELECT symbol, resolution, source, ts, close, volume, {_VOLUME_Z} AS volume_z FROM prepared WINDOW {_Z20}"""
+
+VOLUME_SENTIMENT_EVENTS_SQL = PREPARED_BARS_SQL + f""",
+z AS (SELECT *, {_VOLUME_Z} AS volume_z FROM prepared WINDOW {_Z20})
+SELECT symbol, resolution, source, ts, close, volume, social_score, volume_z, 'big_event' AS event_flag
+FROM z WHERE volume_z > 2 AND abs(social_score) > 0.8"""
+
+ANOMALY_SCORE_SQL = PREPARED_BARS_SQL + f"""
+SELECT symbol, resolution, source, ts, close,
+       CASE WHEN stddev_samp(close) OVER w IS NULL OR stddev_samp(close) OVER w = 0 THEN NULL
+            ELSE abs((close - avg(close) OVER w) / stddev_samp(close) OVER w) END AS anomaly
+FROM prepared WINDOW w AS ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW)"""
+
+SERIES_ZSCORE_SQL = PREPARED_BARS_SQL + f"""
+SELECT symbol, resolution, source, ts, close,
+       (close - avg(close) OVER a) / nullif(stddev_samp(close) OVER a, 0) AS z
+FROM prepared WINDOW a AS ({_S})"""
+
+DETRENDED_ZSCORE_SQL = PREPARED_BARS_SQL + f"""
+SELECT symbol, resolution, source, ts, close,
+       (close - avg(close) OVER ({_W} ROWS BETWEEN 6 PRECEDING AND CURRENT ROW))
+         / nullif(stddev_samp(close) OVER ({_S}), 0) AS detrended
+FROM prepared"""
+
+MINMAX_NORMALIZE_SQL = PREPARED_BARS_SQL + f"""
+SELECT symbol, resolution, source, ts, close,
+       (close - min(close) OVER a) / (max(close) OVER a - min(close) OVER a + 1e-8) AS scaled
+FROM prepared WINDOW a AS ({_S})"""
+
+MA_CROSSOVER_SQL = PREPARED_BARS_SQL + f"""
+SELECT symbol, resolution, source, ts, close,
+       CAST(sign(avg(close) OVER ({_W} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW)
+               - avg(close) OVER ({_W} ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)) AS INTEGER) AS signal
+FROM prepared"""
+
+BAR_FEATURE_PANEL_SQL = _RETURNS + f"""
+SELECT symbol, resolution, source, ts, close,
+       avg(close) OVER ({_W} ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS ma_3,
+       CASE WHEN count(*) OVER w60 = 60 THEN stddev_samp(close) OVER w60 END AS volatility_60,
+       close - prev AS momentum, ret,
+       CASE WHEN max(CASE WHEN ret IS NULL THEN 1 ELSE 0 END) OVER r = 0 THEN product(1 + ret) OVER r - 1 END AS cum_return,
+       stddev_samp(ret) OVER ({_W} ROWS BETWEEN 29 PRECEDING AND CURRENT ROW) * sqrt(252) AS ann_vol_30,
+       {_VOLUME_Z} AS volume_z
+FROM returns
+WINDOW w60 AS ({_W} ROWS BETWEEN 59 PRECEDING AND CURRENT ROW),
+       r AS ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), {_Z20}"""
+
+RANGE_EVENTS_SQL = PREPARED_BARS_SQL + f""",
+t AS (SELECT *, (high - low) / nullif(close, 0) AS tick_volatility FROM prepared)
+SELECT symbol, resolution, source, ts, tick_volatility,
+       CASE WHEN tick_volatility > quantile_cont(tick_volatility, 0.95) OVER ({_S}) THEN 'big_event' ELSE 'normal' END
+         AS event_flag
+FROM t"""
+
+DETECT_SPIKES_SQL = PREPARED_BARS_SQL + f""",
+v AS (SELECT *, row_number() OVER ({_W}) - 1 AS position,
+             (volume - avg(volume) OVER ({_S}))
+               / CASE WHEN stddev_pop(volume) OVER ({_S}) = 0 THEN 1 ELSE stddev_pop(volume) OVER ({_S}) END AS z
+      FROM prepared WHERE volume IS NOT NULL)
+SELECT symbol, resolution, source, ts, position, volume, z FROM v WHERE abs(z) > 2"""
+
+CLEAN_BARS_SQL = """
+SELECT symbol, ts, resolution, source, open, high, low, close, volume, asset_type, social_score, fetched_at, seq
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, resolution, source, ts ORDER BY seq) AS rn FROM bars
+      WHERE open IS NOT NULL AND high IS NOT NULL AND low IS NOT NULL AND close IS NOT NULL AND volume IS NOT NULL)
+WHERE rn = 1"""
+
+BEST_RESOLUTION_SQL = """
+WITH avail AS (
+  SELECT source, symbol, resolution, count(DISTINCT ts) AS bars FROM bars WHERE close IS NOT NULL GROUP BY ALL),
+ranked AS (
+  SELECT *, CASE WHEN source IN ('vendor_a') THEN
+                   CASE resolution WHEN '1min' THEN 1 WHEN '5min' THEN 2 WHEN '1h' THEN 3 END
+                 ELSE CASE resolution WHEN '1h' THEN 1 WHEN '1d' THEN 2 END END AS pref
+  FROM avail)
+SELECT source, symbol, resolution, bars
+FROM (SELECT *, row_number() OVER (PARTITION BY source, symbol ORDER BY pref) AS rn FROM ranked WHERE pref IS NOT NULL)
+WHERE rn = 1"""
+
+SYMBOL_NEWS_SENTIMENT_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, resolution, source, ts ORDER BY seq DESC) AS rn
+                 FROM bars) WHERE rn = 1),
+articles AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, source, ts) AS rn FROM news)
+  WHERE rn = 1),
+per_symbol AS (SELECT symbol, avg(sentiment_score) AS s FROM articles WHERE symbol IS NOT NULL GROUP BY symbol)
+SELECT b.symbol, b.resolution, b.source, b.ts, b.close, coalesce(p.s, 0.0) AS news_sentiment
+FROM latest b LEFT JOIN per_symbol p ON b.symbol = p.symbol"""

@@ -71,3 +71,33 @@ def latest_option_quotes(spark: SparkSession, base: str) -> DataFrame:
     """The latest delivered quote of every option contract, as delivered."""
     q = read_table(spark, base, "option_quotes")
     return keep_one(q, ["symbol", "option_type", "expiration", "strike"], "seq", "max").select(*q.columns)
+
+
+# -- Reference SQL (DuckDB; tables as views under their names) ---------------------
+
+API_USAGE_COUNTS_SQL = """
+SELECT api_name, count(*) AS calls, count(*) FILTER (WHERE status = 429 OR status >= 500) AS errors,
+       sum(coalesce(credits, 0.0)) AS credits
+FROM api_calls GROUP BY api_name"""
+
+LATEST_METRICS_SQL = """
+SELECT api_name, max(ts) AS ts, arg_max(latency_ms, (ts, latency_ms)) AS latency_ms FROM api_calls GROUP BY api_name"""
+
+BUDGET_ALERTS_SQL = """
+SELECT month, used, used / 49.0 AS ratio
+FROM (SELECT CAST(date_trunc('month', ts) AS DATE) AS month, sum(coalesce(credits, 0.0)) AS used
+      FROM api_calls GROUP BY 1)
+WHERE used / 49.0 > 0.8"""
+
+BOOK_DEPTH_SQL = """
+SELECT exchange, symbol, ts,
+       coalesce(list_sum(list_transform(bids, lambda l: coalesce(l[2], 0.0))), 0.0) AS bid_size,
+       coalesce(list_sum(list_transform(asks, lambda l: coalesce(l[2], 0.0))), 0.0) AS ask_size,
+       CAST(len(bids) + len(asks) AS INTEGER) AS levels
+FROM (SELECT DISTINCT * FROM order_books)"""
+
+LATEST_OPTION_QUOTES_SQL = """
+SELECT symbol, option_type, expiration, strike, last_price, implied_vol, open_interest, volume, fetched_at, seq
+FROM (SELECT *, row_number() OVER (PARTITION BY symbol, option_type, expiration, strike ORDER BY seq DESC) AS rn
+      FROM option_quotes)
+WHERE rn = 1"""

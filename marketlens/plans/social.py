@@ -200,3 +200,69 @@ def media_annotation(spark: SparkSession, base: str, images: str | None = None)
     ok = F.col("width") >= 0
     return out.select(*POST_KEY, "media_pos", "media_url", F.when(ok, F.col("width")).alias("width"),
                       F.when(ok, F.col("height")).alias("height"), status.alias("status"), "text_50")
+
+
+# -- Reference SQL (DuckDB; tables as views under their names) ---------------------
+
+PREPARED_POSTS_SQL = """
+WITH prepared AS (
+  SELECT * EXCLUDE (rn)
+  FROM (SELECT *, row_number() OVER (PARTITION BY source, id ORDER BY seq) AS rn FROM posts WHERE id IS NOT NULL)
+  WHERE rn = 1)
+"""
+"""First arrival of each post with an id."""
+
+VIBE_SCORES_SQL = PREPARED_POSTS_SQL + """,
+v AS (
+  SELECT source, id, likes, reposts, replies,
+         least(greatest((CASE WHEN sentiment_label = 'POSITIVE' THEN coalesce(sentiment_score, 0.0)
+                              WHEN sentiment_label = 'NEGATIVE' THEN -coalesce(sentiment_score, 0.0) ELSE 0.0 END
+                         + (coalesce(likes, 0) + 2 * coalesce(reposts, 0) + coalesce(replies, 0)) / 1000.0) * 5, 0.0), 10.0)
+           AS vibe_score
+  FROM prepared)
+SELECT source, id, vibe_score,
+       CASE WHEN coalesce(likes, 0) < 0 OR coalesce(reposts, 0) < 0 OR coalesce(replies, 0) < 0
+              THEN 'Negative/Low Engagement'
+            WHEN vibe_score > 7 THEN 'Hype/Positive Impact' WHEN vibe_score > 5 THEN 'Engaging/Neutral'
+            WHEN vibe_score > 3 THEN 'Controversial/Mixed' ELSE 'Negative/Low Engagement' END AS vibe_label
+FROM v"""
+
+_LEXICON = """(CAST(contains(lower(coalesce(text, '')), 'good') AS INTEGER)
+   + CAST(contains(lower(coalesce(text, '')), 'great') AS INTEGER)
+   + CAST(contains(lower(coalesce(text, '')), 'bull') AS INTEGER)
+   - CAST(contains(lower(coalesce(text, '')), 'bad') AS INTEGER)
+   - CAST(contains(lower(coalesce(text, '')), 'bear') AS INTEGER)
+   - CAST(contains(lower(coalesce(text, '')), 'crash') AS INTEGER))"""
+
+LEXICON_SENTIMENT_SQL = PREPARED_POSTS_SQL + f"SELECT source, id, CAST({_LEXICON} AS INTEGER) AS score FROM prepared"
+
+ENSEMBLE_SENTIMENT_SQL = PREPARED_POSTS_SQL + f""",
+e AS (SELECT source, id,
+             ({_LEXICON} + CASE WHEN sentiment_label = 'POSITIVE' THEN coalesce(sentiment_score, 0.0)
+                                WHEN sentiment_label = 'NEGATIVE' THEN -coalesce(sentiment_score, 0.0) ELSE 0.0 END) / 2.0
+               AS ensemble_score
+      FROM prepared)
+SELECT source, id, ensemble_score,
+       CASE WHEN ensemble_score > 0 THEN 'positive' WHEN ensemble_score < 0 THEN 'negative' ELSE 'neutral' END
+         AS ensemble_label
+FROM e"""
+
+SUBSTRING_SEARCH_SQL = PREPARED_POSTS_SQL + """
+SELECT CAST(row_number() OVER (ORDER BY seq) AS INTEGER) AS rank, source, id, seq, text
+FROM (SELECT * FROM prepared WHERE contains(lower(text), 'moon') ORDER BY seq LIMIT 5)"""
+
+_DECISIONS = """
+decisions AS (
+  SELECT substr(decision, 1, strpos(decision, '_') - 1) AS verb, substr(decision, strpos(decision, '_') + 1) AS post_id,
+         decided_at
+  FROM reviews WHERE strpos(decision, '_') > 0)
+"""
+
+REVIEW_QUEUE_SQL = PREPARED_POSTS_SQL + "," + _DECISIONS + """
+SELECT source, id, substr(text, 1, 200) AS preview, sentiment_label AS label
+FROM prepared WHERE text IS NOT NULL AND id NOT IN (SELECT post_id FROM decisions)"""
+
+APPLY_REVIEWS_SQL = PREPARED_POSTS_SQL + "," + _DECISIONS + """,
+latest AS (
+  SELECT post_id, arg_max(verb = 'approve', (decided_at, verb <> 'approve')) AS approved FROM decisions GROUP BY post_id)
+SELECT p.source, p.id, l.approved FROM prepared p JOIN latest l ON p.id = l.post_id"""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ..operators import events as ev
 from ..operators import trading as td
 from ..operators.bars import SERIES
-from .market import bars
+from .market import PREPARED_BARS_SQL, bars
 
 BAR_OUT = SERIES + ["ts"]
 
@@ -61,3 +61,63 @@ def bracket_exits(spark: SparkSession, base: str) -> DataFrame:
     orders = td.bracket_orders(b.where(F.col("event_flag") == ev.BIG))
     with_orders = b.join(orders.drop("entry_price"), BAR_OUT, "left").withColumn("entry_price", F.col("close"))
     return td.bracket_exits(with_orders)
+
+
+# -- Reference SQL (DuckDB; tables as views under their names) ---------------------
+
+_W = "PARTITION BY symbol, resolution, source ORDER BY ts"
+
+BASELINE_SIGNALS_SQL = PREPARED_BARS_SQL + """
+SELECT symbol, resolution, source, ts, close, CASE WHEN close > 0 THEN 'buy' END AS action FROM prepared"""
+
+SENTIMENT_MOMENTUM_SIGNALS_SQL = PREPARED_BARS_SQL + f"""
+SELECT symbol, resolution, source, ts, social_score,
+       CASE WHEN row_number() OVER ({_W}) >= 10 AND social_score > 0.6
+                 AND social_score > lag(social_score, 9) OVER ({_W}) THEN 'buy' END AS action
+FROM prepared"""
+
+_MEAN_REVERSION = PREPARED_BARS_SQL + f""",
+signals AS (
+  SELECT *, CASE WHEN n >= 20 AND close < 0.98 * mean THEN 'buy' WHEN n >= 20 AND close > 1.02 * mean THEN 'sell' END AS action
+  FROM (SELECT *, row_number() OVER ({_W}) AS n,
+               avg(close) OVER ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW) AS mean FROM prepared))
+"""
+
+MEAN_REVERSION_SIGNALS_SQL = _MEAN_REVERSION + "SELECT symbol, resolution, source, ts, close, mean, action FROM signals"
+
+INTRABAR_TRADES_SQL = PREPARED_BARS_SQL + """
+SELECT symbol, resolution, source, ts, coalesce(open, close) AS entry_price, close AS exit_price, 1.0 AS size,
+       close - coalesce(open, close) AS pnl
+FROM prepared WHERE close > 0"""
+
+_POSITIONS = _MEAN_REVERSION + f""",
+marked AS (
+  SELECT *, max(ts) OVER (PARTITION BY symbol, resolution, source) AS last_ts FROM signals),
+trades AS (
+  SELECT o.symbol, o.resolution, o.source, o.ts, CASE WHEN o.action = 'buy' THEN 'long' ELSE 'short' END AS side,
+         o.close AS entry_price, x.ts AS exit_time, x.close AS exit_price,
+         (x.close - o.close) * CASE WHEN o.action = 'buy' THEN 1 ELSE -1 END AS pnl
+  FROM marked o JOIN marked x
+    ON x.symbol = o.symbol AND x.resolution = o.resolution AND x.source = o.source AND x.ts = o.last_ts
+  WHERE o.action IN ('buy', 'sell'))
+"""
+
+POSITION_TRADES_SQL = _POSITIONS + "SELECT * FROM trades"
+"""Mean-reversion never emits ``close``, so every position exits on the series' last bar."""
+
+TRADE_SUMMARY_SQL = _POSITIONS + """
+SELECT s.symbol, s.resolution, s.source, CAST(count(t.pnl) AS BIGINT) AS trades, coalesce(sum(t.pnl), 0.0) AS profit,
+       10000.0 + coalesce(sum(t.pnl), 0.0) AS final_capital
+FROM (SELECT DISTINCT symbol, resolution, source FROM prepared) s
+LEFT JOIN trades t ON s.symbol = t.symbol AND s.resolution = t.resolution AND s.source = t.source
+GROUP BY ALL"""
+
+BRACKET_SIGNALS_SQL = PREPARED_BARS_SQL + f""",
+z AS (SELECT *, CASE WHEN volume IS NULL OR stddev_samp(volume) OVER z20 IS NULL OR stddev_samp(volume) OVER z20 = 0
+                     THEN NULL ELSE (volume - avg(volume) OVER z20) / stddev_samp(volume) OVER z20 END AS volume_z
+      FROM prepared WINDOW z20 AS ({_W} ROWS BETWEEN 19 PRECEDING AND CURRENT ROW))
+SELECT symbol, resolution, source, ts, CASE WHEN social_score > 0.8 THEN 'long' ELSE 'short' END AS side,
+       10000.0 AS size, close AS entry_price,
+       CASE WHEN social_score > 0.8 THEN 0.95 * close ELSE 1.05 * close END AS stop_loss,
+       CASE WHEN social_score > 0.8 THEN 1.1 * close ELSE 0.9 * close END AS take_profit
+FROM z WHERE volume_z > 2 AND abs(social_score) > 0.8"""

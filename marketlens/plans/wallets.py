@@ -125,3 +125,95 @@ def top_holders(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     w = Window.partitionBy("token").orderBy(F.col("amount").desc(), "wallet")
     return h.select("token", F.row_number().over(w).alias("rank"), "wallet", "amount").where(F.col("rank") <= k) \
         .select("token", F.col("rank").cast("int").alias("rank"), "wallet", "amount")
+
+
+# -- Reference SQL (DuckDB; tables as views under their names) ---------------------
+
+PREPARED_TRANSFERS_SQL = """
+WITH prepared AS (
+  SELECT tx_hash, ts, block, chain, token, src, dst, amount_raw, decimals, approvals, source, fetched_at,
+         coalesce(amount, CASE WHEN amount_raw IS NOT NULL AND decimals IS NOT NULL THEN
+           CASE WHEN decimals = 0 THEN CAST(amount_raw AS DOUBLE)
+                WHEN length(amount_raw) > decimals
+                  THEN CAST(left(amount_raw, length(amount_raw) - decimals) || '.' || right(amount_raw, decimals) AS DOUBLE)
+                ELSE CAST('0.' || lpad(amount_raw, decimals, '0') AS DOUBLE) END END) AS amount
+  FROM (SELECT *, row_number() OVER (
+          PARTITION BY tx_hash,
+            CASE WHEN tx_hash IS NULL THEN chain END, CASE WHEN tx_hash IS NULL THEN token END,
+            CASE WHEN tx_hash IS NULL THEN src END, CASE WHEN tx_hash IS NULL THEN dst END,
+            CASE WHEN tx_hash IS NULL THEN ts END, CASE WHEN tx_hash IS NULL THEN amount_raw END,
+            CASE WHEN tx_hash IS NULL THEN amount END
+          ORDER BY fetched_at, source, block, src, dst, amount_raw, amount, gas_used) AS rn
+        FROM transfers)
+  WHERE rn = 1),
+flows AS (
+  SELECT p.*, w.wallet,
+         CASE WHEN w.wallet = p.dst THEN coalesce(p.amount, 0.0) ELSE 0.0 END AS inflow,
+         CASE WHEN w.wallet = p.src THEN coalesce(p.amount, 0.0) ELSE 0.0 END AS outflow
+  FROM prepared p, (SELECT DISTINCT unnest(list_filter([src, dst], lambda x: x IS NOT NULL)) AS wallet) w)
+"""
+"""One row per transaction (earliest delivery), and its per-wallet flow rows."""
+
+DIRECTIONAL_FLOWS_SQL = PREPARED_TRANSFERS_SQL + "SELECT tx_hash, ts, chain, token, wallet, inflow, outflow FROM flows"
+
+WALLET_NET_FLOW_SQL = PREPARED_TRANSFERS_SQL + """
+SELECT wallet, sum(inflow) AS total_inflow, sum(outflow) AS total_outflow, sum(inflow) - sum(outflow) AS net_flow
+FROM flows GROUP BY wallet"""
+
+COUNTERPARTY_TOTALS_SQL = PREPARED_TRANSFERS_SQL + """
+SELECT tx_hash, ts, token, src, dst, amount,
+       sum(amount) OVER (PARTITION BY token, dst) AS inflow,
+       CASE WHEN src IS NOT NULL THEN sum(amount) OVER (PARTITION BY token, src) END AS outflow
+FROM prepared"""
+
+LIQUIDITY_SPIKES_SQL = PREPARED_TRANSFERS_SQL + """,
+t AS (SELECT *, sum(amount) OVER (PARTITION BY token, dst) AS inflow FROM prepared)
+SELECT tx_hash, ts, token, dst, inflow,
+       CASE WHEN inflow > quantile_cont(inflow, 0.95) OVER (PARTITION BY token) THEN 1 ELSE 0 END AS liquidity_spike
+FROM t"""
+
+TRANSFER_EDGES_SQL = PREPARED_TRANSFERS_SQL + """
+SELECT token, src, dst, arg_max(ts, (ts, coalesce(amount, -1e308))) AS ts,
+       arg_max(amount, (ts, coalesce(amount, -1e308))) AS amount, count(*) AS transfers
+FROM prepared WHERE src IS NOT NULL AND dst IS NOT NULL GROUP BY token, src, dst"""
+
+SCAM_FLAGS_SQL = PREPARED_TRANSFERS_SQL + """
+SELECT tx_hash, ts, token, src, dst, CASE WHEN approvals.suspicious THEN 1 ELSE 0 END AS scam_flag FROM prepared"""
+
+FRESH_WALLETS_SQL = PREPARED_TRANSFERS_SQL + """,
+numbered AS (
+  SELECT wallet, ts, tx_hash, token,
+         row_number() OVER (PARTITION BY wallet ORDER BY ts, tx_hash NULLS LAST, token, inflow, outflow) AS tx_number
+  FROM flows)
+SELECT wallet, ts, tx_hash, token, tx_number, CASE WHEN tx_number < 10 THEN 1 ELSE 0 END AS fresh FROM numbered"""
+
+RUNNING_WALLET_BALANCE_SQL = PREPARED_TRANSFERS_SQL + """
+SELECT wallet, token, ts, tx_hash, inflow, outflow,
+       sum(inflow - outflow) OVER (PARTITION BY wallet, token ORDER BY ts, tx_hash NULLS LAST, inflow, outflow
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS balance
+FROM flows"""
+
+TRANSFERS_AMONG_TRACKED_SQL = PREPARED_TRANSFERS_SQL + """
+SELECT tx_hash, ts, token, src, dst, amount FROM prepared
+WHERE CAST(ts AS DATE) BETWEEN DATE '2024-03-01' AND DATE '2024-03-31'
+  AND src IN (SELECT wallet FROM holdings) AND dst IN (SELECT wallet FROM holdings)"""
+
+PORTFOLIO_SHARE_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wallet, chain, token, kind
+                                              ORDER BY fetched_at DESC, amount DESC, usd_value DESC) AS rn FROM holdings)
+  WHERE rn = 1 AND usd_value IS NOT NULL)
+SELECT wallet, chain, token, kind, usd_value,
+       usd_value / nullif(sum(usd_value) OVER (PARTITION BY wallet, chain), 0) AS share,
+       CAST(row_number() OVER (PARTITION BY wallet, chain ORDER BY usd_value DESC, token, kind) AS INTEGER) AS position
+FROM latest"""
+
+TOP_HOLDERS_SQL = """
+WITH latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY wallet, token
+                                              ORDER BY fetched_at DESC, amount DESC, usd_value DESC) AS rn
+                 FROM holdings WHERE kind = 'token')
+  WHERE rn = 1),
+ranked AS (SELECT token, CAST(row_number() OVER (PARTITION BY token ORDER BY amount DESC, wallet) AS INTEGER) AS rank,
+                  wallet, amount FROM latest)
+SELECT * FROM ranked WHERE rank <= 10"""
