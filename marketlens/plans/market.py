@@ -19,83 +19,91 @@ from ..sources.tables import read_table
 BAR_OUT = SERIES + ["ts"]
 
 
-def bars(spark: SparkSession, base: str) -> DataFrame:
-    """Prepared bars of the stored ``bars`` table."""
-    return prepare_bars(read_table(spark, base, "bars"))
+def bars(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Prepared bars of the stored ``bars`` table, restricted to ``columns`` (plus keys, close, seq).
+
+    Naming the columns a job needs keeps the Parquet scan to those columns:
+    the per-bar reduction carries only what it is given.
+    """
+    b = read_table(spark, base, "bars")
+    if columns:
+        keep = list(dict.fromkeys(["symbol", "ts", "resolution", "source", "close", "seq", *columns]))
+        b = b.select(*keep)
+    return prepare_bars(b)
 
 
 def volume_sentiment_events(spark: SparkSession, base: str) -> DataFrame:
     """Bars with both a volume surge (trailing 20-bar z-score above 2) and |social score| above 0.8."""
-    df = ev.volume_sentiment_events(bars(spark, base))
+    df = ev.volume_sentiment_events(bars(spark, base, "volume", "social_score"))
     return df.where(F.col("event_flag") == ev.BIG).select(
         *BAR_OUT, "close", "volume", "social_score", "volume_z", "event_flag")
 
 
 def moving_average(spark: SparkSession, base: str, n: int = 3) -> DataFrame:
     """Trailing mean close over ``n`` bars."""
-    return ft.moving_average(bars(spark, base), n).select(*BAR_OUT, "close", "ma")
+    return ft.moving_average(bars(spark, base, "close"), n).select(*BAR_OUT, "close", "ma")
 
 
 def rolling_volatility(spark: SparkSession, base: str, n: int = 60) -> DataFrame:
     """Sample deviation of close over a full trailing frame of ``n`` bars."""
-    return ft.rolling_volatility(bars(spark, base), n).select(*BAR_OUT, "close", "volatility")
+    return ft.rolling_volatility(bars(spark, base, "close"), n).select(*BAR_OUT, "close", "volatility")
 
 
 def price_momentum(spark: SparkSession, base: str) -> DataFrame:
     """Close minus the previous bar's close."""
-    return ft.momentum(bars(spark, base)).select(*BAR_OUT, "close", "momentum")
+    return ft.momentum(bars(spark, base, "close")).select(*BAR_OUT, "close", "momentum")
 
 
 def pct_change_returns(spark: SparkSession, base: str) -> DataFrame:
     """Simple return against the previous bar (0 first and for 0/0, NULL for x/0)."""
-    return ft.pct_change(bars(spark, base)).select(*BAR_OUT, "close", "ret")
+    return ft.pct_change(bars(spark, base, "close")).select(*BAR_OUT, "close", "ret")
 
 
 def cumulative_return(spark: SparkSession, base: str) -> DataFrame:
     """Compounded return since the series' first bar."""
-    df = ft.cumulative_return(ft.pct_change(bars(spark, base)))
+    df = ft.cumulative_return(ft.pct_change(bars(spark, base, "close")))
     return df.select(*BAR_OUT, "close", "cum_return")
 
 
 def annualized_volatility(spark: SparkSession, base: str, n: int = 30) -> DataFrame:
     """Annualised sample deviation of simple returns over ``n`` bars."""
-    df = ft.annualized_volatility(ft.pct_change(bars(spark, base)), n)
+    df = ft.annualized_volatility(ft.pct_change(bars(spark, base, "close")), n)
     return df.select(*BAR_OUT, "close", "ann_vol")
 
 
 def rolling_zscore(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """Volume z-score against its trailing mean and deviation."""
-    return ft.rolling_zscore(bars(spark, base), "volume", n, "volume_z").select(*BAR_OUT, "close", "volume", "volume_z")
+    return ft.rolling_zscore(bars(spark, base, "volume"), "volume", n, "volume_z").select(*BAR_OUT, "close", "volume", "volume_z")
 
 
 def anomaly_score(spark: SparkSession, base: str, n: int = 30) -> DataFrame:
     """Absolute trailing z-score of close."""
-    return ft.anomaly_score(bars(spark, base), "close", n).select(*BAR_OUT, "close", "anomaly")
+    return ft.anomaly_score(bars(spark, base, "close"), "close", n).select(*BAR_OUT, "close", "anomaly")
 
 
 def series_zscore(spark: SparkSession, base: str) -> DataFrame:
     """Z-score of close against its whole series."""
-    return ft.series_zscore(bars(spark, base)).select(*BAR_OUT, "close", "z")
+    return ft.series_zscore(bars(spark, base, "close")).select(*BAR_OUT, "close", "z")
 
 
 def detrended_zscore(spark: SparkSession, base: str, n: int = 7) -> DataFrame:
     """Close minus its trailing mean over the whole series' deviation."""
-    return ft.detrended_zscore(bars(spark, base), "close", n).select(*BAR_OUT, "close", "detrended")
+    return ft.detrended_zscore(bars(spark, base, "close"), "close", n).select(*BAR_OUT, "close", "detrended")
 
 
 def minmax_normalize(spark: SparkSession, base: str) -> DataFrame:
     """Close scaled to the 0..1 range of its series."""
-    return ft.minmax_normalize(bars(spark, base)).select(*BAR_OUT, "close", "scaled")
+    return ft.minmax_normalize(bars(spark, base, "close")).select(*BAR_OUT, "close", "scaled")
 
 
 def ma_crossover(spark: SparkSession, base: str, fast: int = 3, slow: int = 12) -> DataFrame:
     """Sign of fast minus slow trailing mean close, on every bar."""
-    return ft.ma_crossover(bars(spark, base), fast, slow).select(*BAR_OUT, "close", "signal")
+    return ft.ma_crossover(bars(spark, base, "close"), fast, slow).select(*BAR_OUT, "close", "signal")
 
 
 def bar_feature_panel(spark: SparkSession, base: str) -> DataFrame:
     """The standard trailing features of every bar, computed over one series exchange."""
-    df = bars(spark, base)
+    df = bars(spark, base, "volume")
     df = ft.moving_average(df, 3, out="ma_3")
     df = ft.rolling_volatility(df, 60, out="volatility_60")
     df = ft.momentum(df)
@@ -109,12 +117,12 @@ def bar_feature_panel(spark: SparkSession, base: str) -> DataFrame:
 
 def rsi(spark: SparkSession, base: str, n: int = 14) -> DataFrame:
     """Wilder RSI of close."""
-    return add_rsi_macd(bars(spark, base), n=n).select(*BAR_OUT, "close", "rsi")
+    return add_rsi_macd(bars(spark, base, "close"), n=n).select(*BAR_OUT, "close", "rsi")
 
 
 def macd(spark: SparkSession, base: str) -> DataFrame:
     """MACD line and signal line (12, 26, 9) with simple-mean seeds."""
-    return add_rsi_macd(bars(spark, base)).select(*BAR_OUT, "close", "macd", "macd_signal")
+    return add_rsi_macd(bars(spark, base, "close")).select(*BAR_OUT, "close", "macd", "macd_signal")
 
 
 def with_indicator_events(df: DataFrame) -> DataFrame:
@@ -124,29 +132,29 @@ def with_indicator_events(df: DataFrame) -> DataFrame:
 
 def indicator_events(spark: SparkSession, base: str) -> DataFrame:
     """RSI label per bar and MACD-divergence events while RSI is extreme."""
-    df = with_indicator_events(bars(spark, base))
+    df = with_indicator_events(bars(spark, base, "close"))
     return df.select(*BAR_OUT, "rsi", "macd", "macd_signal", "indicator_label", "event_flag")
 
 
 def indicator_regime_runs(spark: SparkSession, base: str) -> DataFrame:
     """Run number of the RSI label: 1 on the first bar, +1 at every label change."""
-    df = add_rsi_macd(bars(spark, base)).withColumn("indicator_label", rsi_label())
+    df = add_rsi_macd(bars(spark, base, "close")).withColumn("indicator_label", rsi_label())
     return ft.change_runs(df, "indicator_label").select(*BAR_OUT, "indicator_label", "run")
 
 
 def range_events(spark: SparkSession, base: str) -> DataFrame:
     """Bars whose high-low range over close exceeds the series' exact 95th percentile."""
-    return ev.range_events(bars(spark, base)).select(*BAR_OUT, "tick_volatility", "event_flag")
+    return ev.range_events(bars(spark, base, "high", "low")).select(*BAR_OUT, "tick_volatility", "event_flag")
 
 
 def range_events_approx(spark: SparkSession, base: str) -> DataFrame:
     """Range events against a bounded-memory percentile sketch, for very long series."""
-    return ev.range_events_approx(bars(spark, base)).select(*BAR_OUT, "tick_volatility", "event_flag")
+    return ev.range_events_approx(bars(spark, base, "high", "low")).select(*BAR_OUT, "tick_volatility", "event_flag")
 
 
 def detect_spikes(spark: SparkSession, base: str, threshold: float = 2.0) -> DataFrame:
     """Bars whose volume is more than ``threshold`` population deviations from the series mean."""
-    return ev.detect_spikes(bars(spark, base), "volume", threshold).select(*BAR_OUT, "position", "volume", "z")
+    return ev.detect_spikes(bars(spark, base, "volume"), "volume", threshold).select(*BAR_OUT, "position", "volume", "z")
 
 
 def rating_volume_events(spark: SparkSession, base: str, min_run: int = 0) -> DataFrame:
@@ -156,7 +164,7 @@ def rating_volume_events(spark: SparkSession, base: str, min_run: int = 0) -> Da
     from the bars themselves: the RSI label (overbought, oversold, neutral)
     stands in as the rating whose runs are numbered.
     """
-    df = add_rsi_macd(bars(spark, base)).withColumn("rating", rsi_label())
+    df = add_rsi_macd(bars(spark, base, "volume")).withColumn("rating", rsi_label())
     df = ev.rating_volume_events(df, "rating", 0.95, min_run)
     return df.select(*BAR_OUT, "volume", "rating", "run", "event_flag")
 
@@ -168,7 +176,7 @@ def social_growth_events(spark: SparkSession, base: str) -> DataFrame:
     code-activity score built as ``(followers + code churn) / 1000`` plugs in
     through ``operators.events.social_growth_events(score=...)``.
     """
-    df = ev.social_growth_events(bars(spark, base))
+    df = ev.social_growth_events(bars(spark, base, "volume", "social_score"))
     return df.select(*BAR_OUT, "volume", "social_score", "volume_z", "social_growth", "event_flag")
 
 

@@ -24,13 +24,17 @@ def prepare_posts(posts: DataFrame) -> DataFrame:
     return keep_one(posts.where(F.col("id").isNotNull()), POST_KEY, "seq", "min").select(*posts.columns)
 
 
-def posts(spark: SparkSession, base: str) -> DataFrame:
-    return prepare_posts(read_table(spark, base, "posts"))
+def posts(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """Prepared posts, restricted to ``columns`` (plus the key and ``seq``) so the scan reads only those."""
+    p = read_table(spark, base, "posts")
+    if columns:
+        p = p.select(*dict.fromkeys(["source", "id", "seq", *columns]))
+    return prepare_posts(p)
 
 
 def vibe_scores(spark: SparkSession, base: str) -> DataFrame:
     """Vibe score from sentiment and engagement, and its label."""
-    p = posts(spark, base)
+    p = posts(spark, base, "sentiment_label", "sentiment_score", "likes", "reposts", "replies")
     v = tx.vibe_score(F.col("sentiment_label"), F.col("sentiment_score"), F.col("likes"), F.col("reposts"), F.col("replies"))
     return p.select(*POST_KEY, v.alias("vibe_score"), "likes", "reposts", "replies").select(
         *POST_KEY, "vibe_score", tx.vibe_label(F.col("vibe_score"), F.col("likes"), F.col("reposts"), F.col("replies")).alias("vibe_label"))
@@ -39,12 +43,12 @@ def vibe_scores(spark: SparkSession, base: str) -> DataFrame:
 def lexicon_sentiment(spark: SparkSession, base: str, positive=("good", "great", "bull"),
                       negative=("bad", "bear", "crash")) -> DataFrame:
     """Positive minus negative lexicon words present in each post."""
-    return posts(spark, base).select(*POST_KEY, tx.lexicon_score(F.col("text"), positive, negative).alias("score"))
+    return posts(spark, base, "text").select(*POST_KEY, tx.lexicon_score(F.col("text"), positive, negative).alias("score"))
 
 
 def ensemble_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Mean of the lexicon score and the signed classifier score, labelled by sign."""
-    p = posts(spark, base)
+    p = posts(spark, base, "text", "sentiment_label", "sentiment_score")
     s = (tx.lexicon_score(F.col("text")).cast("double") + tx.signed_sentiment(F.col("sentiment_label"), F.col("sentiment_score"))) / 2
     return p.select(*POST_KEY, s.alias("ensemble_score")).withColumn(
         "ensemble_label",
@@ -53,14 +57,14 @@ def ensemble_sentiment(spark: SparkSession, base: str) -> DataFrame:
 
 def sentiment_scoring(spark: SparkSession, base: str, model_factory=lexicon_model) -> DataFrame:
     """Classify each post's first 512 characters with a supplied model; failures give (NEUTRAL, 0.0)."""
-    p = posts(spark, base)
+    p = posts(spark, base, "text")
     return p.select(*POST_KEY, classify(F.col("text"), model_factory).alias("_s")).select(
         *POST_KEY, F.col("_s.label").alias("sentiment_label"), F.col("_s.score").alias("sentiment_score"))
 
 
 def hash_embeddings(spark: SparkSession, base: str, dim: int = 64) -> DataFrame:
     """Each post as an L2-normalised 64-bucket hashed bag of words."""
-    return posts(spark, base).select(*POST_KEY, tx.hashed_embedding(F.col("text"), dim).alias("embedding"))
+    return posts(spark, base, "text").select(*POST_KEY, tx.hashed_embedding(F.col("text"), dim).alias("embedding"))
 
 
 DEFAULT_QUERIES = ("moon pump", "rate cut inflation", "scam rug")
@@ -76,7 +80,7 @@ def cosine_search(spark: SparkSession, base: str, queries=DEFAULT_QUERIES, k: in
     """
     qdf = spark.createDataFrame([(q,) for q in queries], "query string")
     qvecs = [(r["query"], list(r["v"])) for r in qdf.select("query", tx.hashed_embedding(F.col("query"), dim).alias("v")).collect()]
-    p = posts(spark, base).select(*POST_KEY, tx.hashed_embedding(F.col("text"), dim).alias("e"))
+    p = posts(spark, base, "text").select(*POST_KEY, tx.hashed_embedding(F.col("text"), dim).alias("e"))
     scored = F.array(*[F.struct(F.lit(q).alias("query"), tx.dot(F.col("e"), F.array(*[F.lit(float(x)) for x in v])).alias("score"))
                        for q, v in qvecs])
     rows = p.select(*POST_KEY, F.explode(scored).alias("s")).select("s.query", *POST_KEY, "s.score")
@@ -88,7 +92,7 @@ def cosine_search(spark: SparkSession, base: str, queries=DEFAULT_QUERIES, k: in
 
 def substring_search(spark: SparkSession, base: str, query: str = "moon", k: int = 5) -> DataFrame:
     """The first ``k`` posts in arrival order whose text contains ``query``, ignoring case."""
-    p = posts(spark, base).where(F.lower(F.col("text")).contains(query.lower()))
+    p = posts(spark, base, "text").where(F.lower(F.col("text")).contains(query.lower()))
     top = p.orderBy("seq").limit(k)
     # At most k rows remain, so ranking them in one partition is free.
     return top.select(F.row_number().over(Window.orderBy("seq")).cast("int").alias("rank"), *POST_KEY, "seq", "text")
@@ -113,7 +117,7 @@ def _decisions(reviews: DataFrame) -> DataFrame:
 
 def review_queue(spark: SparkSession, base: str) -> DataFrame:
     """Posts with text and no moderation decision, with a 200-character preview."""
-    p = posts(spark, base).where(F.col("text").isNotNull())
+    p = posts(spark, base, "text", "sentiment_label").where(F.col("text").isNotNull())
     decided = _decisions(read_table(spark, base, "reviews")).select(F.col("post_id").alias("id")).distinct()
     return p.join(decided, "id", "left_anti").select(
         *POST_KEY, F.substring("text", 1, 200).alias("preview"), F.col("sentiment_label").alias("label"))

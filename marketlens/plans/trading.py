@@ -15,32 +15,32 @@ BAR_OUT = SERIES + ["ts"]
 
 def baseline_signals(spark: SparkSession, base: str) -> DataFrame:
     """The baseline strategy's action on every bar: buy whenever close is positive."""
-    return td.baseline_signals(bars(spark, base)).select(*BAR_OUT, "close", "action")
+    return td.baseline_signals(bars(spark, base, "close")).select(*BAR_OUT, "close", "action")
 
 
 def sentiment_momentum_signals(spark: SparkSession, base: str, threshold: float = 0.6, period: int = 10) -> DataFrame:
     """Buy when social sentiment is above a threshold and above its value nine bars earlier."""
-    return td.sentiment_momentum_signals(bars(spark, base), threshold, period).select(*BAR_OUT, "social_score", "action")
+    return td.sentiment_momentum_signals(bars(spark, base, "social_score"), threshold, period).select(*BAR_OUT, "social_score", "action")
 
 
 def mean_reversion_signals(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """Buy below and sell above a 2% band around the trailing mean close."""
-    return td.mean_reversion_signals(bars(spark, base), n).select(*BAR_OUT, "close", "mean", "action")
+    return td.mean_reversion_signals(bars(spark, base, "close"), n).select(*BAR_OUT, "close", "mean", "action")
 
 
 def intrabar_trades(spark: SparkSession, base: str) -> DataFrame:
     """Each baseline buy as a one-unit long from the bar's open to its close."""
-    return td.intrabar_trades(td.baseline_signals(bars(spark, base)))
+    return td.intrabar_trades(td.baseline_signals(bars(spark, base, "open")))
 
 
 def position_trades(spark: SparkSession, base: str, n: int = 20) -> DataFrame:
     """Positions of the mean-reversion strategy, closed by a close signal or at the series end."""
-    return td.position_trades(td.mean_reversion_signals(bars(spark, base), n))
+    return td.position_trades(td.mean_reversion_signals(bars(spark, base, "close"), n))
 
 
 def trade_summary(spark: SparkSession, base: str, capital: float = 10000.0, fee: float = 0.0, n: int = 20) -> DataFrame:
     """Per series: trades, profit and final capital of the mean-reversion position strategy."""
-    b = bars(spark, base)
+    b = bars(spark, base, "close")
     trades = td.position_trades(td.mean_reversion_signals(b, n))
     return td.trade_summary(trades, b, capital, fee)
 
@@ -52,12 +52,12 @@ def _brackets(b: DataFrame) -> DataFrame:
 
 def bracket_signals(spark: SparkSession, base: str) -> DataFrame:
     """A long or short bracket order with stop and target on every big market event."""
-    return _brackets(bars(spark, base))
+    return _brackets(bars(spark, base, "volume", "social_score"))
 
 
 def bracket_exits(spark: SparkSession, base: str) -> DataFrame:
     """Where each bracket order exits: the first later bar touching its stop or target."""
-    b = ev.volume_sentiment_events(bars(spark, base))
+    b = ev.volume_sentiment_events(bars(spark, base, "volume", "social_score", "high", "low"))
     orders = td.bracket_orders(b.where(F.col("event_flag") == ev.BIG))
     with_orders = b.join(orders.drop("entry_price"), BAR_OUT, "left").withColumn("entry_price", F.col("close"))
     return td.bracket_exits(with_orders)
