@@ -40,10 +40,14 @@ def let(value: Column, body) -> Column:
 
 
 def bucket_counts(text: Column, dim: int = 64) -> Column:
-    """Counts of white-space tokens per hash bucket, as an array of ``dim`` doubles."""
+    """Counts of white-space tokens per hash bucket, as an array of ``dim`` doubles.
+
+    Each count is the array size minus its size with that bucket removed,
+    which Spark evaluates natively; the bucket array is bound once per row.
+    """
     buckets = F.transform(ws_tokens(text), lambda t: hash_bucket(t, dim))
-    zeros = F.array_repeat(F.lit(0.0), dim)
-    return F.aggregate(buckets, zeros, lambda acc, b: F.transform(acc, lambda v, i: v + F.when(i == b, 1.0).otherwise(0.0)))
+    return let(buckets, lambda b: F.array(*[
+        (F.size(b) - F.size(F.array_remove(b, F.lit(i)))).cast("double") for i in range(dim)]))
 
 
 def l2_normalize(vec: Column) -> Column:

@@ -57,7 +57,8 @@ def stable(points: np.ndarray, labels: np.ndarray) -> bool:
     return ks == list(range(len(ks)))
 
 
-def test_grouped_kmeans_is_a_stable_partition_per_group(spark):
+@pytest.mark.parametrize("local_max_rows", [200_000, 10])
+def test_grouped_kmeans_is_a_stable_partition_per_group(spark, local_max_rows):
     rng = np.random.default_rng(1)
     rows = []
     for g, n in [("hot", 400), ("small", 7), ("dups", 6)]:
@@ -68,7 +69,8 @@ def test_grouped_kmeans_is_a_stable_partition_per_group(spark):
                 x = [float(v) for v in rng.normal(size=3) + rng.integers(0, 3) * 5]
             rows.append((g, i, *x))
     df = spark.createDataFrame(rows, "g string, i int, a double, b double, c double")
-    out = kmeans.grouped_kmeans(df, ["g"], ["a", "b", "c"], 3).toPandas()
+    # A bound of 10 rows sends the large group through the distributed path.
+    out = kmeans.grouped_kmeans(df, ["g"], ["a", "b", "c"], 3, local_max_rows=local_max_rows).toPandas()
     for g, part in out.groupby("g"):
         pts = part[["a", "b", "c"]].to_numpy()
         labels = part["cluster"].to_numpy()
