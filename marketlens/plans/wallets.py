@@ -67,23 +67,35 @@ def scam_flags(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fresh_wallets(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
-    """Each wallet's flows numbered in time order; the first ``n - 1`` are fresh."""
-    flows = tr.directional_flows(prepared_transfers(spark, base))
-    w = Window.partitionBy("wallet").orderBy("ts", F.col("tx_hash").asc_nulls_last(), "token", "inflow", "outflow")
-    return flows.select(
-        "wallet", "ts", "tx_hash", "token",
-        F.row_number().over(w).cast("bigint").alias("tx_number"),
-    ).withColumn("fresh", F.when(F.col("tx_number") < n, 1).otherwise(0))
+    """Each wallet's flows numbered in time order; the first ``n - 1`` are fresh.
+
+    Numbering is a range-partitioned running count, so an exchange wallet
+    with a large share of all flows is numbered by many tasks, not one.
+    """
+    from ..operators.running import running_by_key
+
+    flows = tr.directional_flows(prepared_transfers(spark, base)).select(
+        "wallet", "ts", "tx_hash", "token", "inflow", "outflow", "chain", "src", "dst", "amount")
+    order = ["ts", F.col("tx_hash").asc_nulls_last(), "token", "inflow", "outflow", "chain", "src", "dst", "amount"]
+    numbered = running_by_key(flows, ["wallet"], order)
+    return numbered.select("wallet", "ts", "tx_hash", "token", F.col("_number").alias("tx_number")).withColumn(
+        "fresh", F.when(F.col("tx_number") < n, 1).otherwise(0))
 
 
 def running_wallet_balance(spark: SparkSession, base: str) -> DataFrame:
-    """Running net amount (inflow - outflow) per wallet and token over time."""
-    flows = tr.directional_flows(prepared_transfers(spark, base))
-    w = (Window.partitionBy("wallet", "token")
-         .orderBy("ts", F.col("tx_hash").asc_nulls_last(), "inflow", "outflow")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return flows.select("wallet", "token", "ts", "tx_hash", "inflow", "outflow",
-                        F.sum(F.col("inflow") - F.col("outflow")).over(w).alias("balance"))
+    """Running net amount (inflow - outflow) per wallet and token over time.
+
+    A range-partitioned running sum: a hot (wallet, token) pair is summed by
+    many tasks, each adding the totals of the partitions before it.
+    """
+    from ..operators.running import running_by_key
+
+    flows = tr.directional_flows(prepared_transfers(spark, base)).select(
+        "wallet", "token", "ts", "tx_hash", "inflow", "outflow", "chain", "src", "dst", "amount")
+    flows = flows.withColumn("_net", F.col("inflow") - F.col("outflow"))
+    order = ["ts", F.col("tx_hash").asc_nulls_last(), "inflow", "outflow", "chain", "src", "dst", "amount"]
+    out = running_by_key(flows, ["wallet", "token"], order, "_net")
+    return out.select("wallet", "token", "ts", "tx_hash", "inflow", "outflow", F.col("_running").alias("balance"))
 
 
 def transfers_among_tracked(spark: SparkSession, base: str, start: dt.date = dt.date(2024, 3, 1),

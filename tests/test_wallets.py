@@ -101,3 +101,19 @@ def test_fresh_flag_is_on_first_nine(spark):
     folder = write_tables(spark, {"transfers": spark.createDataFrame(rows, TRANSFERS_DDL)})
     out = wallets.fresh_wallets(spark, folder).where(F.col("wallet") == "w").orderBy("tx_number").collect()
     assert [r.fresh for r in out] == [1] * 9 + [0]
+
+
+def test_running_by_key_matches_a_window_with_a_hot_key(spark):
+    from pyspark.sql import Window
+
+    from marketlens.operators.running import running_by_key
+
+    rows = [("hot" if i % 3 else f"w{i % 7}", i // 2, float(i % 5), i) for i in range(3000)]
+    df = spark.createDataFrame(rows, "k string, t int, v double, i int")
+    got = running_by_key(df, ["k"], ["t", "i"], "v", partitions=16)
+    w = Window.partitionBy("k").orderBy("t", "i")
+    want = df.withColumn("_number", F.row_number().over(w)).withColumn(
+        "_running", F.sum("v").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    a = {r.i: (r._number, r._running) for r in got.collect()}
+    b = {r.i: (r._number, r._running) for r in want.collect()}
+    assert a == b
