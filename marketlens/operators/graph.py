@@ -31,7 +31,8 @@ def hop_reach(edges: DataFrame, seeds: DataFrame, max_hops: int, group: list[str
             "hops", F.lit(hop)).checkpoint()
         if new.limit(1).count() == 0:
             break
-        visited = visited.unionByName(new).checkpoint()
+        # Each piece is checkpointed once; the visited set is their union, never rewritten.
+        visited = visited.unionByName(new)
         frontier = new
     return visited
 
@@ -53,7 +54,8 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFram
         if new.limit(1).count() == 0:
             break
         level = new.groupBy("node").agg(F.count(F.lit(1)).alias("seeds")).withColumn("hops", F.lit(hop))
-        result = result.unionByName(level).checkpoint()
-        settled = settled.unionByName(level.select("node", "hops")).checkpoint()
+        level = level.checkpoint()
+        result = result.unionByName(level)
+        settled = settled.unionByName(level.select("node", "hops"))
         frontier = new
     return result.select(F.col("node").alias("wallet"), F.col("hops").cast("int"), F.col("seeds").cast("bigint"))
