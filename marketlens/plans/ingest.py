@@ -458,3 +458,32 @@ def wallet_flow_report(spark: SparkSession, base: str, capital: float = 1000.0)
         .withColumn("final_capital", F.lit(float(capital)) + F.col("profit")).write.mode("overwrite").parquet(f"{root}/trade_summary")
     log.write.option("ignoreNullFields", False).json(f"{root}/export")
     return daily.select("day", "net", "close")
+
+
+# -- Reference SQL (DuckDB; tables as views under their names) ---------------------
+
+UNIQUE_PAYLOADS_SQL = """
+WITH unique_payloads AS (
+  SELECT source, entity, fetched_at, seq, body
+  FROM (SELECT *, row_number() OVER (PARTITION BY seq ORDER BY fetched_at, source, entity) AS rn FROM payloads)
+  WHERE rn = 1)
+"""
+"""One row per delivery ``seq``."""
+
+PAYLOAD_REJECTS_SQL = UNIQUE_PAYLOADS_SQL + """
+SELECT source, entity, fetched_at, seq FROM unique_payloads
+WHERE source <> 'bars_csv' AND (body IS NULL OR NOT coalesce(json_valid(body), false) OR trim(body) = '')"""
+
+COIN_TURNOVER_SQL = UNIQUE_PAYLOADS_SQL + """,
+coin AS (SELECT entity, seq, body, unnest(range(CAST(json_array_length(body, '$.prices') AS BIGINT))) AS pos
+         FROM unique_payloads WHERE source = 'coin_series' AND json_valid(body) AND trim(body) <> ''),
+rows AS (
+  SELECT entity AS symbol, seq, pos,
+         make_timestamp(CAST(TRY_CAST(json_extract(body, '$.prices[' || pos || '][0]') AS DOUBLE) AS BIGINT) * 1000) AS ts,
+         TRY_CAST(json_extract(body, '$.total_volumes[' || pos || '][1]') AS DOUBLE) AS volume,
+         TRY_CAST(json_extract(body, '$.market_caps[' || pos || '][1]') AS DOUBLE) AS market_cap
+  FROM coin),
+latest AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY seq DESC, pos DESC) AS rn FROM rows
+                 WHERE ts IS NOT NULL) WHERE rn = 1)
+SELECT symbol, ts, volume, market_cap, volume / nullif(market_cap, 0) AS turnover FROM latest"""

@@ -373,3 +373,14 @@ articles AS (
 per_symbol AS (SELECT symbol, avg(sentiment_score) AS s FROM articles WHERE symbol IS NOT NULL GROUP BY symbol)
 SELECT b.symbol, b.resolution, b.source, b.ts, b.close, coalesce(p.s, 0.0) AS news_sentiment
 FROM latest b LEFT JOIN per_symbol p ON b.symbol = p.symbol"""
+
+DATE_CHUNKS_SQL = """
+WITH span AS (SELECT symbol, CAST(min(ts) AS DATE) AS s, CAST(max(ts) AS DATE) AS e FROM bars GROUP BY symbol),
+chunks AS (SELECT symbol, s, unnest(range(0, CAST(floor((e - s) / 180) AS BIGINT) + 1)) AS chunk FROM span),
+distinct_bars AS (SELECT DISTINCT symbol, resolution, source, ts FROM bars),
+counted AS (
+  SELECT b.symbol, CAST(floor((CAST(b.ts AS DATE) - sp.s) / 180) AS BIGINT) AS chunk, count(*) AS rows
+  FROM distinct_bars b JOIN span sp ON b.symbol = sp.symbol GROUP BY ALL)
+SELECT c.symbol, CAST(c.chunk AS INTEGER) AS chunk, CAST(c.s + CAST(c.chunk * 180 AS INTEGER) AS DATE) AS chunk_start,
+       CAST(c.s + CAST((c.chunk + 1) * 180 AS INTEGER) AS DATE) AS chunk_end, coalesce(r.rows, 0) AS rows
+FROM chunks c LEFT JOIN counted r ON c.symbol = r.symbol AND c.chunk = r.chunk"""

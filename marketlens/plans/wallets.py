@@ -229,3 +229,7 @@ WITH latest AS (
 ranked AS (SELECT token, CAST(row_number() OVER (PARTITION BY token ORDER BY amount DESC, wallet) AS INTEGER) AS rank,
                   wallet, amount FROM latest)
 SELECT * FROM ranked WHERE rank <= 10"""
+
+TRANSFER_INGEST_SQL = PREPARED_TRANSFERS_SQL + """
+SELECT tx_hash, ts, chain, token, src, dst, amount, coalesce(approvals.suspicious, false) AS suspicious, source
+FROM prepared"""
