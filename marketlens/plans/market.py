@@ -384,3 +384,37 @@ counted AS (
 SELECT c.symbol, CAST(c.chunk AS INTEGER) AS chunk, CAST(c.s + CAST(c.chunk * 180 AS INTEGER) AS DATE) AS chunk_start,
        CAST(c.s + CAST((c.chunk + 1) * 180 AS INTEGER) AS DATE) AS chunk_end, coalesce(r.rows, 0) AS rows
 FROM chunks c LEFT JOIN counted r ON c.symbol = r.symbol AND c.chunk = r.chunk"""
+
+_RSI_CTE = PREPARED_BARS_SQL.replace("WITH prepared AS", "WITH RECURSIVE prepared AS") + f""",
+numbered AS (
+  SELECT *, row_number() OVER ({_W}) - 1 AS t, close - lag(close) OVER ({_W}) AS d FROM prepared),
+moves AS (SELECT symbol, resolution, source, t, greatest(d, 0) AS gain, greatest(-d, 0) AS loss FROM numbered WHERE t >= 1),
+seed AS (
+  SELECT symbol, resolution, source, 14 AS t, avg(gain) AS g, avg(loss) AS l
+  FROM moves WHERE t BETWEEN 1 AND 14 GROUP BY symbol, resolution, source HAVING count(*) = 14),
+smooth AS (
+  SELECT * FROM seed
+  UNION ALL
+  SELECT m.symbol, m.resolution, m.source, m.t, (s.g * 13 + m.gain) / 14, (s.l * 13 + m.loss) / 14
+  FROM smooth s JOIN moves m
+    ON m.symbol = s.symbol AND m.resolution = s.resolution AND m.source = s.source AND m.t = s.t + 1),
+with_rsi AS (
+  SELECT n.*, CASE WHEN s.g + s.l = 0 THEN 0.0 ELSE 100 * s.g / (s.g + s.l) END AS rsi
+  FROM numbered n LEFT JOIN smooth s
+    ON n.symbol = s.symbol AND n.resolution = s.resolution AND n.source = s.source AND n.t = s.t)
+"""
+"""Wilder RSI (n = 14) as a recursive smoothing over each series."""
+
+RSI_SQL = _RSI_CTE + "SELECT symbol, resolution, source, ts, close, rsi FROM with_rsi"
+
+INDICATOR_REGIME_RUNS_SQL = _RSI_CTE + f""",
+labelled AS (
+  SELECT *, CASE WHEN rsi > 70 THEN 'overbought' WHEN rsi < 30 THEN 'oversold' ELSE 'neutral' END AS indicator_label
+  FROM with_rsi),
+changes AS (
+  SELECT *, CASE WHEN lag(indicator_label) OVER ({_W}) IS NULL OR lag(indicator_label) OVER ({_W}) <> indicator_label
+                 THEN 1 ELSE 0 END AS chg
+  FROM labelled)
+SELECT symbol, resolution, source, ts, indicator_label,
+       sum(chg) OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
+FROM changes"""
