@@ -418,3 +418,43 @@ changes AS (
 SELECT symbol, resolution, source, ts, indicator_label,
        sum(chg) OVER ({_W} ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS run
 FROM changes"""
+
+_MACD_TAIL = f""",
+ordinal AS (SELECT symbol, resolution, source, close, t + 1 AS b FROM numbered),
+ema_seed AS (
+  SELECT symbol, resolution, source, 26 AS b, avg(close) FILTER (WHERE b <= 26) AS slow,
+         avg(close) FILTER (WHERE b BETWEEN 15 AND 26) AS fast
+  FROM ordinal GROUP BY symbol, resolution, source HAVING count(*) >= 34),
+ema AS (
+  SELECT * FROM ema_seed
+  UNION ALL
+  SELECT o.symbol, o.resolution, o.source, o.b, 2.0 / 27 * o.close + (1 - 2.0 / 27) * e.slow,
+         2.0 / 13 * o.close + (1 - 2.0 / 13) * e.fast
+  FROM ema e JOIN ordinal o
+    ON o.symbol = e.symbol AND o.resolution = e.resolution AND o.source = e.source AND o.b = e.b + 1),
+line AS (SELECT symbol, resolution, source, b, fast - slow AS raw FROM ema),
+signal_seed AS (
+  SELECT symbol, resolution, source, 34 AS b, avg(raw) AS sig FROM line WHERE b BETWEEN 26 AND 34
+  GROUP BY symbol, resolution, source),
+signal AS (
+  SELECT * FROM signal_seed
+  UNION ALL
+  SELECT l.symbol, l.resolution, l.source, l.b, 0.2 * l.raw + 0.8 * s.sig
+  FROM signal s JOIN line l
+    ON l.symbol = s.symbol AND l.resolution = s.resolution AND l.source = s.source AND l.b = s.b + 1),
+with_macd AS (
+  SELECT w.*, s.b AS _b, l.raw AS macd, s.sig AS macd_signal
+  FROM with_rsi w
+  LEFT JOIN signal s ON w.symbol = s.symbol AND w.resolution = s.resolution AND w.source = s.source AND s.b = w.t + 1
+  LEFT JOIN line l ON s.symbol = l.symbol AND s.resolution = l.resolution AND s.source = l.source AND l.b = s.b)
+"""
+"""MACD (12, 26, 9) with simple-mean seeds, as two recursive smoothings."""
+
+MACD_SQL = _RSI_CTE + _MACD_TAIL + "SELECT symbol, resolution, source, ts, close, macd, macd_signal FROM with_macd"
+
+INDICATOR_EVENTS_SQL = _RSI_CTE + _MACD_TAIL + f"""
+SELECT symbol, resolution, source, ts, rsi, macd, macd_signal,
+       CASE WHEN rsi > 70 THEN 'overbought' WHEN rsi < 30 THEN 'oversold' ELSE 'neutral' END AS indicator_label,
+       CASE WHEN abs(macd - macd_signal) > stddev_samp(macd) OVER ({_S}) AND abs(rsi - 50) > 20
+            THEN 'big_event' ELSE 'normal' END AS event_flag
+FROM with_macd"""
