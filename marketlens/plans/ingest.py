@@ -487,3 +487,17 @@ latest AS (
   SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY symbol, ts ORDER BY seq DESC, pos DESC) AS rn FROM rows
                  WHERE ts IS NOT NULL) WHERE rn = 1)
 SELECT symbol, ts, volume, market_cap, volume / nullif(market_cap, 0) AS turnover FROM latest"""
+
+NEWS_INGEST_SQL = UNIQUE_PAYLOADS_SQL + """,
+wire AS (SELECT seq, body, unnest(range(CAST(json_array_length(body, '$.articles') AS BIGINT))) AS pos
+         FROM unique_payloads WHERE source = 'newswire' AND json_valid(body) AND trim(body) <> ''),
+articles AS (
+  SELECT seq, pos, json_extract_string(body, '$.articles[' || pos || '].url') AS url,
+         json_extract_string(body, '$.articles[' || pos || '].title') AS title,
+         json_extract_string(body, '$.articles[' || pos || '].description') AS description,
+         json_extract_string(body, '$.articles[' || pos || '].publishedAt') AS published
+  FROM wire)
+SELECT url, CAST(TRY_CAST(published AS TIMESTAMPTZ) AS TIMESTAMP) AS ts, title,
+       coalesce(title, '') || ' ' || coalesce(description, '') AS text
+FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY seq, pos) AS rn FROM articles WHERE url IS NOT NULL)
+WHERE rn = 1"""
