@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..session import storage_root
+
 
 def hop_reach(edges: DataFrame, seeds: DataFrame, max_hops: int, group: list[str] = ()) -> DataFrame:
     """Shortest distance (within ``max_hops``) from each seed to every wallet it reaches.
@@ -20,6 +22,7 @@ def hop_reach(edges: DataFrame, seeds: DataFrame, max_hops: int, group: list[str
     ``seed`` (and ``group``).  Returns ``(group..., seed, node, hops)``, the
     seed itself included at 0.
     """
+    storage_root(edges.sparkSession)
     g = list(group)
     e = edges.select(*g, "src", "dst").distinct().checkpoint()
     visited = seeds.select(*g, "seed", F.col("seed").alias("node"), F.lit(0).alias("hops")).distinct().checkpoint()
@@ -44,6 +47,7 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFram
     seeds that reached them at their shortest distance; a wallet reached
     earlier is never revisited, so the seed sets stay those of shortest paths.
     """
+    storage_root(edges.sparkSession)
     e = edges.select("src", "dst").distinct().checkpoint()
     frontier = seeds.select(F.col("seed").alias("node"), "seed").distinct().checkpoint()
     settled = frontier.select("node", F.lit(0).alias("hops")).distinct()

@@ -10,6 +10,8 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import storage_root
+
 
 def default_candidates(seed: int = 42):
     """Named candidate regressors."""
@@ -29,6 +31,7 @@ def rank_regressors(df: DataFrame, features: list[str], label: str, folds: int =
     (training error of the refit) on the best.
     """
     candidates = candidates or default_candidates(seed)
+    storage_root(df.sparkSession)
     data = df.select(*[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in features],
                      F.col(label).cast("double").alias("label"))
     data = data.withColumn("fold", (F.abs(F.xxhash64(*features, "label")) % folds).cast("int")).checkpoint()

@@ -16,7 +16,9 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
+from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+
+from ..session import storage_root
 
 
 def running_by_key(df: DataFrame, key: list[str], order: list, value: str | None = None,
@@ -27,6 +29,7 @@ def running_by_key(df: DataFrame, key: list[str], order: list, value: str | None
     that makes the order total for results to be deterministic.
     """
     spark = df.sparkSession
+    storage_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort_cols = [F.col(k) for k in key] + [F.col(o) if isinstance(o, str) else o for o in order]
     ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).withColumn(
