@@ -501,3 +501,37 @@ SELECT url, CAST(TRY_CAST(published AS TIMESTAMPTZ) AS TIMESTAMP) AS ts, title,
        coalesce(title, '') || ' ' || coalesce(description, '') AS text
 FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY seq, pos) AS rn FROM articles WHERE url IS NOT NULL)
 WHERE rn = 1"""
+
+_EVENT_TIME = ("CASE WHEN regexp_matches(trim({t}), '^[0-9]{{4}}$') THEN make_timestamp(CAST(trim({t}) AS BIGINT), 12, 31, 0, 0, 0) "
+               "ELSE CAST(TRY_CAST({t} AS TIMESTAMPTZ) AS TIMESTAMP) END")
+
+
+def _feed_sql(source: str, array_path: str, ts: str, wallet: str, token: str, amount: str) -> str:
+    """One wallet-feed shape: entries of the array at ``array_path`` (JSON path expressions use ``pos``)."""
+    return f"""
+  SELECT {ts} AS ts, {wallet} AS wallet, {token} AS token, TRY_CAST({amount} AS DOUBLE) AS inflow, 0.0 AS outflow,
+         source, seq, {amount} AS _amount
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '{array_path}'), 0) AS BIGINT))) AS pos
+        FROM valid WHERE source = '{source}')"""
+
+
+def _entry(path: str, field: str) -> str:
+    return f"json_extract_string(body, '{path}[' || pos || '].{field}')"
+
+
+WALLET_FLOW_INGEST_SQL = UNIQUE_PAYLOADS_SQL + """,
+valid AS (SELECT * FROM unique_payloads WHERE json_valid(body) AND trim(body) <> ''),
+flows AS (""" + " UNION ALL ".join([
+    _feed_sql("wallet_holders", "$.result.value", "fetched_at", _entry("$.result.value", "address"), "entity",
+              _entry("$.result.value", "uiAmount")),
+    _feed_sql("wallet_history", "$", _EVENT_TIME.format(t=_entry("$", "timestamp")), "entity", _entry("$", "token"),
+              _entry("$", "amount")),
+    _feed_sql("wallet_transfers", "$.data.solana.transfers",
+              _EVENT_TIME.format(t=_entry("$.data.solana.transfers", "block.timestamp.iso8601")),
+              _entry("$.data.solana.transfers", "receiverAddress"), "entity", _entry("$.data.solana.transfers", "amount")),
+    _feed_sql("wallet_scanner", "$.transactions", _EVENT_TIME.format(t=_entry("$.transactions", "timestamp")),
+              _entry("$.transactions", "wallet"), _entry("$.transactions", "token"), _entry("$.transactions", "amount")),
+    _feed_sql("wallet_events", "$.events", _EVENT_TIME.format(t=_entry("$.events", "timestamp")),
+              _entry("$.events", "wallet"), _entry("$.events", "token"), _entry("$.events", "amount")),
+]) + """)
+SELECT ts, wallet, token, inflow, outflow, source, seq FROM flows WHERE wallet IS NOT NULL AND _amount IS NOT NULL"""
