@@ -535,3 +535,39 @@ flows AS (""" + " UNION ALL ".join([
               _entry("$.events", "wallet"), _entry("$.events", "token"), _entry("$.events", "amount")),
 ]) + """)
 SELECT ts, wallet, token, inflow, outflow, source, seq FROM flows WHERE wallet IS NOT NULL AND _amount IS NOT NULL"""
+
+GAS_PRICE_INGEST_SQL = UNIQUE_PAYLOADS_SQL + """,
+valid AS (SELECT * FROM unique_payloads WHERE json_valid(body) AND trim(body) <> ''),
+hist AS (
+  SELECT seq, pos, json_extract_string(body, '$.result[' || pos || '].unixTimeStamp') AS u,
+         json_extract_string(body, '$.result[' || pos || '].gasPrice') AS g
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.result'), 0) AS BIGINT))) AS pos
+        FROM valid WHERE source = 'gas_history')),
+daily AS (
+  SELECT seq, pos, fetched_at, json_extract_string(body, '$.rows[' || pos || '].day') AS d,
+         json_extract_string(body, '$.rows[' || pos || '].avg_gas_gwei') AS a
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.rows'), 0) AS BIGINT))) AS pos
+        FROM valid WHERE source = 'gas_daily')),
+snap AS (
+  SELECT seq, fetched_at,
+         json_extract_string(body, '$.result.FastGasPrice') AS f, json_extract_string(body, '$.result.ProposeGasPrice') AS p,
+         json_extract_string(body, '$.result.SafeGasPrice') AS s, json_extract_string(body, '$.result.LastBlock') AS b
+  FROM valid WHERE source = 'gas_snapshot'),
+rows AS (
+  SELECT make_timestamp(CAST(TRY_CAST(u AS DOUBLE) * 1000000 AS BIGINT)) AS ts, CAST(NULL AS DOUBLE) AS fast_gas,
+         TRY_CAST(g AS DOUBLE) AS average_gas, CAST(NULL AS DOUBLE) AS slow_gas, CAST(NULL AS BIGINT) AS last_block,
+         'history' AS source, 0 AS r, seq, pos
+  FROM hist WHERE TRY_CAST(u AS DOUBLE) IS NOT NULL AND TRY_CAST(g AS DOUBLE) IS NOT NULL
+  UNION ALL
+  SELECT fetched_at, CASE WHEN f IS NULL THEN 0.0 ELSE TRY_CAST(f AS DOUBLE) END,
+         CASE WHEN p IS NULL THEN 0.0 ELSE TRY_CAST(p AS DOUBLE) END, CASE WHEN s IS NULL THEN 0.0 ELSE TRY_CAST(s AS DOUBLE) END,
+         CASE WHEN b IS NULL THEN 0 ELSE CAST(TRY_CAST(b AS DOUBLE) AS BIGINT) END, 'snapshot', 1, seq, 0
+  FROM snap
+  UNION ALL
+  SELECT CASE WHEN d IS NULL THEN fetched_at ELSE CAST(TRY_CAST(d AS TIMESTAMPTZ) AS TIMESTAMP) END, CAST(NULL AS DOUBLE),
+         CASE WHEN a IS NULL THEN 0.0 ELSE TRY_CAST(a AS DOUBLE) END, CAST(NULL AS DOUBLE), CAST(NULL AS BIGINT), 'daily', 2,
+         seq, pos
+  FROM daily)
+SELECT ts, fast_gas, average_gas, slow_gas, last_block, source
+FROM (SELECT *, row_number() OVER (PARTITION BY ts ORDER BY r, seq, pos) AS rn FROM rows WHERE ts IS NOT NULL)
+WHERE rn = 1"""
