@@ -16,7 +16,7 @@ from ..sources.tables import write_version
 
 BLANK = r"[\x20\x09-\x0D]+"
 #: Spread that every statistic is given at least, so that near-constant ones don't reject on trifles.
-FLOOR = [0.1, 0.3, 0.5, 0.5]
+FLOOR = [0.1, 0.3, 0.5, 1.0]
 
 
 def text_counts(documents: DataFrame, text: str = "text", keep: tuple[str, ...] = ("doc_id", "lang", "source")) -> DataFrame:

@@ -51,7 +51,7 @@ class ToxicityModel:
         return out
 
 
-def train(index: np.ndarray, starts: np.ndarray, labels: np.ndarray, model: ToxicityModel, steps: int = 250, rate: float = 0.05, decay: float = 1e-4) -> None:
+def train(index: np.ndarray, starts: np.ndarray, labels: np.ndarray, model: ToxicityModel, steps: int = 400, rate: float = 0.05, decay: float = 1e-5) -> None:
     """Fit the model's numbers by full gradient steps (Adam) on the logistic loss."""
     owner = np.repeat(np.arange(len(labels)), np.diff(starts))
     n_terms, rank = model.vectors.shape
