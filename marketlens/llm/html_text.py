@@ -7,6 +7,7 @@ import re
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -142,10 +143,10 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", s
     shards = write_version(named.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards")), "host_shards")
     dealt = named.join(shards, "host").select("page_id", "url", "host", F.pmod(F.xxhash64("page_id", "url"), "shards").alias("shard"), blocks("source").alias("blocks"))
 
-    def unique_text(rows: pd.DataFrame) -> pd.DataFrame:
-        found = [list(b) for b in rows["blocks"]]
+    def unique_text(rows: pa.Table) -> pa.Table:
+        found = rows["blocks"].to_pylist()
         texts = ["\n\n".join(b for b, drop in zip(page, drops) if not drop) for page, drops in zip(found, repeated_blocks(found, share, min_pages))]
-        return pd.DataFrame({"page_id": rows["page_id"], "url": rows["url"], "text": texts, "n_chars": [len(t) for t in texts]})
+        return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string())).append_column("n_chars", pa.array([len(t) for t in texts], pa.int64()))
 
     types = dict(named.dtypes)
-    return dealt.groupBy("host", "shard").applyInPandas(unique_text, f"page_id {types['page_id']}, url {types['url']}, text string, n_chars bigint")
+    return dealt.groupBy("host", "shard").applyInArrow(unique_text, f"page_id {types['page_id']}, url {types['url']}, text string, n_chars bigint")

@@ -7,6 +7,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -76,14 +77,15 @@ def pack(pieces: DataFrame, limit: int, max_pieces: int | None = None, max_atten
     groups = math.ceil(pieces.count() / group_rows) or 1
     fields = pieces.schema.simpleString()[7:-1]
 
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        length = rows["length"].to_numpy(float)
-        rows["sequence_id"] = rows.pop("_group").astype("int64") * (1 << 32) + best_fit(np.column_stack([length, np.ones(len(rows)), length**2]), capacity, rule)
-        rows["offset"] = rows.groupby("sequence_id")["length"].cumsum() - rows["length"]
-        return rows
+    def fill(rows: pa.Table) -> pa.Table:
+        length = rows["length"].to_numpy()
+        chosen = best_fit(np.column_stack([length, np.ones(len(length)), length.astype(float) ** 2]), capacity, rule)
+        offset = pd.Series(length).groupby(chosen).cumsum().to_numpy() - length
+        group = int(rows["_group"][0].as_py()) << 32
+        return rows.drop_columns(["_group"]).append_column("sequence_id", pa.array(chosen + group)).append_column("offset", pa.array(offset))
 
     dealt = pieces.withColumn("_group", F.pmod(F.xxhash64(*pieces.columns), F.lit(groups)))
-    return dealt.groupBy("_group").applyInPandas(fill, f"{fields},sequence_id:bigint,offset:bigint")
+    return dealt.groupBy("_group").applyInArrow(fill, f"{fields},sequence_id:bigint,offset:bigint")
 
 
 def pack_documents(documents: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", limit: int = 4096, **constraints) -> DataFrame:

@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tokens import encoder
 
-SCHEMA = ("doc_ids array<bigint>, starts array<bigint>, cu_seqlens array<int>, input_ids binary, position_ids binary")
+SCHEMA = "doc_ids array<bigint>, starts array<bigint>, cu_seqlens array<int>, input_ids binary, position_ids binary"
+TYPES = [pa.list_(pa.int64()), pa.list_(pa.int64()), pa.list_(pa.int32()), pa.binary(), pa.binary()]
 
 
 class CapacityTree:
@@ -59,7 +60,7 @@ def best_fit_decreasing(lengths: list[int], capacity: int) -> list[list[int]]:
     return rows
 
 
-def matrix_rows(pieces: list[tuple[int, int, bytes]], length: int) -> pd.DataFrame:
+def matrix_rows(pieces: list[tuple[int | None, int, bytes]], length: int) -> pa.RecordBatch:
     """Packed rows of (document, start, little-endian 32-bit ids) pieces; ids and positions are padded with zeros."""
     out = []
     for row in best_fit_decreasing([len(ids) // 4 for _, _, ids in pieces], length):
@@ -68,7 +69,8 @@ def matrix_rows(pieces: list[tuple[int, int, bytes]], length: int) -> pd.DataFra
         positions = np.concatenate([np.arange(n, dtype="<u4") for n in sizes])
         out.append(([d for d, _, _ in chosen], [s for _, s, _ in chosen], np.cumsum([0, *sizes]).tolist(),
                     b"".join(ids for _, _, ids in chosen).ljust(4 * length, b"\0"), positions.tobytes().ljust(4 * length, b"\0")))
-    return pd.DataFrame(out, columns=["doc_ids", "starts", "cu_seqlens", "input_ids", "position_ids"])
+    names = ["doc_ids", "starts", "cu_seqlens", "input_ids", "position_ids"]
+    return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(zip(*out), TYPES)], names)
 
 
 def packed_matrices(documents: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", length: int = 4096, end_id: int = 1, buffer_tokens: int = 4_000_000) -> DataFrame:
@@ -83,12 +85,12 @@ def packed_matrices(documents: DataFrame, vocabulary: str, doc_id: str = "doc_id
     """
     end = np.array([end_id], "<u4").tobytes()
 
-    def packed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces, held = [], 0
         for batch in batches:
-            for at in range(0, len(batch), 500):
-                part = batch.iloc[at : at + 500]
-                for document, ids in zip(part["doc_id"], encoder(vocabulary).encode(list(part["text"]))):
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                for document, ids in zip(part["doc_id"].to_pylist(), encoder(vocabulary).encode(part["text"].to_pylist())):
                     ids += end
                     pieces += [(document, start, ids[4 * start : 4 * (start + length)]) for start in range(0, len(ids) // 4, length)]
                     held += len(ids) // 4
@@ -98,4 +100,4 @@ def packed_matrices(documents: DataFrame, vocabulary: str, doc_id: str = "doc_id
         if pieces:
             yield matrix_rows(pieces, length)
 
-    return documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInPandas(packed, SCHEMA)
+    return documents.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.col(text).alias("text")).mapInArrow(packed, SCHEMA)
