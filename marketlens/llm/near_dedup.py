@@ -19,6 +19,8 @@ from ..sources.tables import write_version
 from .components import connected_components
 
 SHINGLE, BINS, ROWS = 5, 128, 4
+#: Up to so many wanted documents (16 bytes each) are broadcast to the texts; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 POWERS = np.cumprod(np.full(SHINGLE, 0x9E3779B97F4A7C15, np.uint64))
 EDGES = np.arange(BINS, dtype=np.uint64) << np.uint64(57)
 _draw = np.random.default_rng(11)
@@ -103,7 +105,8 @@ def near_duplicates(documents: DataFrame, doc_id: str = "doc_id", text: str = "t
     pairs = write_version(candidate_pairs(nodes, percent), "near_pairs")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes.select("node", "doc_id"), "node")
     wanted = write_version(wanted, "near_wanted")
-    sets = write_version(texts.join(wanted, "doc_id").dropDuplicates(["node"]).select("node", shingle_column(F.col("text")).alias("set")), "near_sets")
+    near = F.broadcast(wanted) if wanted.count() <= BROADCAST_ROWS else wanted
+    sets = write_version(texts.join(near, "doc_id").dropDuplicates(["node"]).select("node", shingle_column(F.col("text")).alias("set")), "near_sets")
     both = pairs.join(sets.toDF("a", "first"), "a").join(sets.toDF("b", "second"), "b")
     shared = F.size(F.array_intersect("first", "second"))
     links = both.select("a", "b", shared.alias("shared"), (F.size("first") + F.size("second")).alias("sizes"))
