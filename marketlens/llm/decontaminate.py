@@ -1,6 +1,6 @@
 """Finding benchmark passages in training text with suffix arrays.
 
-Each batch of documents is a shard: its words become one stream of ids, and the
+A thousand or so documents are a shard: its words become one stream of ids, and the
 starts of its suffixes are sorted.  Every suffix of every benchmark item is then
 found by binary search, which gives all places where it begins in the shard.
 Neighbouring hits join to the longest verbatim matches.
@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 
 from .words import plain_words
 
+#: Texts of one suffix array; their words are in memory at once.
+SHARD_TEXTS = 1000
 MATCH = "array<struct<item:string,at:int,words:int>>"
 
 
@@ -103,8 +105,9 @@ def match_column(text: Column, suffixes: TestSuffixes) -> Column:
     @F.pandas_udf(f"words bigint, matches {MATCH}")
     def searched(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for texts in batches:
-            counts, matches = search_shard(list(texts), suffixes)
-            yield pd.DataFrame({"words": counts, "matches": [[{"item": i, "at": a, "words": n} for i, a, n in m] for m in matches]})
+            shards = [search_shard(list(texts[at : at + SHARD_TEXTS]), suffixes) for at in range(0, len(texts), SHARD_TEXTS)]
+            found = [[{"item": i, "at": a, "words": n} for i, a, n in m] for _, matches in shards for m in matches]
+            yield pd.DataFrame({"words": [n for counts, _ in shards for n in counts], "matches": found})
 
     return searched(text.cast("binary"))
 

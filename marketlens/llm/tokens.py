@@ -20,7 +20,8 @@ from tokenizers import Tokenizer, pre_tokenizers
 PIECES = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 #: Texts with these go to the tokenizer whole: special tokens, and characters that Python splits or lower-cases otherwise.
 ODD = re.compile("<\\||[\x1c-\x1fΣİ]")
-REMEMBERED = 400_000
+#: Words, and pieces of words, that a process remembers at a time.
+REMEMBERED = 200_000
 
 
 class WordEncoder:
@@ -57,11 +58,12 @@ class WordEncoder:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; a missing text has none."""
-        if len(self.words) > REMEMBERED:
-            self.words.clear()
-            self.pieces.clear()
         out = []
         for text in texts:
+            if len(self.words) > REMEMBERED:
+                self.words.clear()
+            if len(self.pieces) > REMEMBERED:
+                self.pieces.clear()
             if not text:
                 out.append(b"")
             elif ODD.search(text):

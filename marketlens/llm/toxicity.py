@@ -8,6 +8,7 @@ group's name can so score higher than both alone add up to.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain
 from zlib import crc32
@@ -21,7 +22,7 @@ from ..sources.tables import write_version
 from .words import plain_words
 
 #: Words whose terms a scoring task remembers at a time.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
 
 
 def word_terms(word: bytes, buckets: int) -> list[int]:
@@ -115,26 +116,20 @@ def score_column(model: ToxicityModel, text: Column) -> Column:
     """Probability that each whole text is toxic; missing and empty texts score by the bias alone."""
 
     @F.pandas_udf("double")
-    def scored(texts: pd.Series) -> pd.Series:
+    def scored(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         place = {int(t): i for i, t in enumerate(model.terms)}
-        seen = remembered(model)
-        index, starts = [], [0]
-        for text in texts:
-            words = set(plain_words(text))
-            for word in words.difference(seen):
-                seen[word] = [place[t] for t in word_terms(word, model.buckets) if t in place]
-            index.extend(set(chain.from_iterable(map(seen.__getitem__, words))))
-            starts.append(len(index))
-            if len(seen) > REMEMBERED:
-                seen.clear()
-        return pd.Series(1 / (1 + np.exp(-np.clip(model.raw(np.array(index, int), np.array(starts)), -30, 30))))
+        seen: dict[bytes, tuple[int, ...]] = {}
+        for texts in batches:
+            index, starts = [], [0]
+            for text in texts:
+                words = set(plain_words(text))
+                for word in words.difference(seen):
+                    seen[word] = tuple(place[t] for t in word_terms(word, model.buckets) if t in place)
+                index.extend(set(chain.from_iterable(map(seen.__getitem__, words))))
+                starts.append(len(index))
+                if len(seen) > REMEMBERED:
+                    seen.clear()
+            yield pd.Series(1 / (1 + np.exp(-np.clip(model.raw(np.array(index, int), np.array(starts)), -30, 30))))
 
     return scored(text.cast("binary"))
 
-
-def remembered(model: ToxicityModel, _kept: dict = {}) -> dict[bytes, list[int]]:
-    """This process's word memory for the model, shared by its batches."""
-    key = (model.terms.tobytes(), model.buckets)
-    if _kept.get("key") != key:
-        _kept.update(key=key, words={})
-    return _kept["words"]
