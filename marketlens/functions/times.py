@@ -17,8 +17,15 @@ TEXT_FORMATS = [
 
 
 def iso_time(c: Column) -> Column:
-    """ISO-like text (with ``Z``, an offset, a `` UTC`` suffix or a bare date) as a UTC timestamp; else NULL."""
-    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in TEXT_FORMATS])
+    """ISO-like text (with ``Z``, an offset, a `` UTC`` suffix or a bare date) as a UTC timestamp; else NULL.
+
+    Times without seconds, offsets without a colon and up to nine fraction
+    digits (cut to microseconds) are read too.
+    """
+    zoned = F.regexp_replace(F.trim(c), r"(:\d{2}.*[+-]\d{2})(\d{2})$", "$1:$2")
+    zoned = F.regexp_replace(zoned, r"^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2})(?!:)", "$1:00")
+    other = F.when(zoned.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}"), zoned.try_cast("timestamp"))
+    return F.coalesce(*[F.try_to_timestamp(c, F.lit(fmt)) for fmt in TEXT_FORMATS], other)
 
 
 def event_time(c: Column) -> Column:

@@ -108,7 +108,7 @@ def option_rows(p: DataFrame) -> DataFrame:
     out = pl.entries(chain, sides).where(F.col("e.q.strike").isNotNull())
     return out.select(
         F.col("j.symbol").alias("symbol"), F.col("e.option_type").alias("option_type"),
-        F.to_date(F.col("j.expiration")).alias("expiration"), pl.num(F.col("e.q.strike")).alias("strike"),
+        F.col("j.expiration").try_cast("date").alias("expiration"), pl.num(F.col("e.q.strike")).alias("strike"),
         n("lastPrice").alias("last_price"), n("impliedVolatility").alias("implied_vol"),
         n("openInterest", "bigint").alias("open_interest"), n("volume", "bigint").alias("volume"),
         "fetched_at", "seq", "pos").where(F.col("strike").isNotNull())

@@ -130,13 +130,20 @@ def latest_decisions(reviews: DataFrame) -> DataFrame:
 
 
 def apply_reviews(spark: SparkSession, base: str) -> DataFrame:
-    """Apply moderation decisions, changing only the approval flag, and write the new posts version."""
-    p = posts(spark, base)
-    dec = latest_decisions(read_table(spark, base, "reviews")).withColumnRenamed("post_id", "id")
-    updated = p.join(dec.withColumn("_hit", F.lit(True)), "id", "left").select(
-        *p.columns, F.coalesce("approved", F.lit(False)).alias("approved"), "_hit")
-    stored = write_version(updated, "posts_reviewed")
-    return stored.where(F.col("_hit")).select(*POST_KEY, "approved")
+    """Apply moderation decisions, changing only the approval flag, and write the new posts version.
+
+    The new version holds every stored row, posts without an id and later
+    deliveries included.  Returned are the posts that have a decision.
+    """
+    stored = read_table(spark, base, "posts")
+    dec = write_version(latest_decisions(read_table(spark, base, "reviews")).withColumnRenamed("post_id", "id"), "latest_decisions")
+    write_version(with_approval(stored, dec), "posts_reviewed")
+    return posts(spark, base).select(*POST_KEY).join(dec, "id").select(*POST_KEY, "approved")
+
+
+def with_approval(posts: DataFrame, decisions: DataFrame) -> DataFrame:
+    """All rows of ``posts`` with the approval flag of their id's decision; false where there is none."""
+    return posts.join(decisions, "id", "left").select(*posts.columns, F.coalesce("approved", F.lit(False)).alias("approved"))
 
 
 def archive_restore(spark: SparkSession, base: str) -> DataFrame:

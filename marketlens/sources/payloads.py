@@ -20,8 +20,9 @@ def unique_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def is_valid_json(body: Column) -> Column:
-    """True when the body is one complete JSON value (error objects included)."""
-    return F.try_parse_json(body).isNotNull()
+    """True when the body is one complete JSON value (error objects and objects with a repeated key included)."""
+    object_with_repeats = body.rlike(r"(?s)^\s*\{\s*\".*\}\s*$") & F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    return F.when(F.try_parse_json(body).isNotNull(), True).otherwise(F.coalesce(object_with_repeats, F.lit(False)))
 
 
 def of_source(payloads: DataFrame, *sources: str) -> DataFrame:
