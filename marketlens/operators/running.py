@@ -2,8 +2,8 @@
 
 A window partitioned by key sends all of a key's rows to one task.  Here the
 rows are instead range-partitioned on (key, order) — Spark samples the
-bounds, so a hot key spreads over many partitions — and numbered within each
-partition by a pass over its sorted rows.  Each key then receives the counts
+bounds, so a hot key spreads over many partitions — and a window numbers the
+rows of each (partition, key).  Each key then receives the counts
 and sums of its rows in earlier partitions as offsets: one row per
 (partition, key), so even the hottest key contributes only as many rows as
 there are partitions.
@@ -11,12 +11,8 @@ there are partitions.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
 
 from ..session import storage_root
 
@@ -26,44 +22,28 @@ def running_by_key(df: DataFrame, key: list[str], order: list, value: str | None
     """Add ``_number`` (1-based position within the key, in ``order``) and, with ``value``, ``_running`` (its running sum).
 
     ``order`` is a list of column names or sort Columns, ending in a tie-breaker
-    that makes the order total for results to be deterministic.
+    that makes the order total for results to be deterministic.  NULL is a key
+    like any other; a NULL or NaN ``value`` adds nothing.
     """
     spark = df.sparkSession
     storage_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sort_cols = [F.col(k) for k in key] + [F.col(o) if isinstance(o, str) else o for o in order]
-    ranged = df.repartitionByRange(n, *sort_cols).sortWithinPartitions(*sort_cols).withColumn(
-        "_pid", F.spark_partition_id())
-    schema = StructType(ranged.schema.fields + [StructField("_local", LongType())] +
-                        ([StructField("_local_sum", DoubleType())] if value else []))
-
-    def number(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        # Arrow batches of one partition arrive in its sorted order; counters carry across batches.
-        last_key, count, total = None, 0, 0.0
-        for pdf in batches:
-            keys = list(zip(*[pdf[k] for k in key])) if len(pdf) else []
-            locs, sums = [], []
-            vals = pdf[value].fillna(0.0).tolist() if value else None
-            for i, kv in enumerate(keys):
-                if kv != last_key:
-                    last_key, count, total = kv, 0, 0.0
-                count += 1
-                locs.append(count)
-                if value:
-                    total += vals[i]
-                    sums.append(total)
-            pdf["_local"] = locs
-            if value:
-                pdf["_local_sum"] = sums
-            yield pdf
-
-    local = ranged.mapInPandas(number, schema).checkpoint()
-    per_part = local.groupBy("_pid", *key).agg(
-        F.max("_local").alias("_cnt"), *([F.max_by("_local_sum", "_local").alias("_sum")] if value else []))
-    w = Window.partitionBy(*key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_part.select("_pid", *key, F.coalesce(F.sum("_cnt").over(w), F.lit(0)).alias("_off_n"),
-                              *([F.coalesce(F.sum("_sum").over(w), F.lit(0.0)).alias("_off_s")] if value else []))
-    out = local.join(offsets, ["_pid", *key]).withColumn("_number", (F.col("_local") + F.col("_off_n")).cast("bigint"))
+    # The checkpoint fixes which partition each row is in before it is read twice.
+    ranged = df.repartitionByRange(n, *key, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
+    amount = F.nanvl(F.coalesce(F.col(value).cast("double"), F.lit(0.0)), F.lit(0.0)) if value else F.lit(0.0)
+    earlier = Window.partitionBy(*key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ranged.groupBy("_part", *key).agg(F.count("*").alias("_rows"), F.sum(amount).alias("_sum"))
+    before = totals.select(F.col("_part").alias("_part_before"), *[F.col(k).alias(f"_key_{k}") for k in key],
+                           F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_rows_before"),
+                           F.coalesce(F.sum("_sum").over(earlier), F.lit(0.0)).alias("_sum_before"))
+    within = Window.partitionBy("_part", *key).orderBy(*order)
+    local = ranged.withColumn("_number", F.row_number().over(within))
+    if value:
+        local = local.withColumn("_running", F.sum(amount).over(within.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    same = F.col("_part") == F.col("_part_before")
+    for k in key:
+        same = same & F.col(k).eqNullSafe(F.col(f"_key_{k}"))
+    out = local.join(before, same).withColumn("_number", F.col("_number") + F.col("_rows_before"))
     if value:
-        out = out.withColumn("_running", F.col("_local_sum") + F.col("_off_s"))
-    return out.drop("_pid", "_local", "_local_sum", "_off_n", "_off_s")
+        out = out.withColumn("_running", F.col("_running") + F.col("_sum_before"))
+    return out.select(*df.columns, "_number", *(["_running"] if value else []))

@@ -17,6 +17,8 @@ from ..functions.numbers import from_base_units
 from .bars import keep_one
 
 CONTENT_KEY = ["chain", "token", "src", "dst", "ts", "amount_raw", "amount"]
+#: Which delivery of a transaction is kept; columns that the caller leaves out of the scan decide nothing.
+TIE_BREAKS = ["fetched_at", "source", "src", "dst", "amount_raw", "amount", "block", "gas_used"]
 
 
 def prepare_transfers(transfers: DataFrame) -> DataFrame:
@@ -32,7 +34,7 @@ def prepare_transfers(transfers: DataFrame) -> DataFrame:
     ]
     keyed = transfers.select(*key, *transfers.columns)
     key_names = ["_k_hash"] + [f"_k_{c}" for c in CONTENT_KEY]
-    order = ["fetched_at", "source", "block", "src", "dst", "amount_raw", "amount", "gas_used"]
+    order = [c for c in TIE_BREAKS if c in transfers.columns]
     one = keep_one(keyed, key_names, order, "min").select(*transfers.columns)
     return one.withColumn("amount", F.coalesce(F.col("amount"), from_base_units(F.col("amount_raw"), F.col("decimals"))))
 

@@ -226,9 +226,9 @@ def symbol_news_sentiment(spark: SparkSession, base: str) -> DataFrame:
     """Each bar with its symbol's mean tagged-news sentiment (0 without news)."""
     from .news import first_articles
 
-    news = first_articles(read_table(spark, base, "news"))
+    news = first_articles(read_table(spark, base, "news", ["url", "fetched_at", "source", "ts", "symbol", "sentiment_score"]))
     per_symbol = news.where(F.col("symbol").isNotNull()).groupBy("symbol").agg(F.avg("sentiment_score").alias("_s"))
-    b = latest_bars(read_table(spark, base, "bars"))
+    b = latest_bars(read_table(spark, base, "bars", [*BAR_OUT, "close", "seq"]))
     return b.join(per_symbol, "symbol", "left").select(
         *BAR_OUT, "close", F.coalesce("_s", F.lit(0.0)).alias("news_sentiment"))
 

@@ -138,7 +138,7 @@ def apply_reviews(spark: SparkSession, base: str) -> DataFrame:
     stored = read_table(spark, base, "posts")
     dec = write_version(latest_decisions(read_table(spark, base, "reviews")).withColumnRenamed("post_id", "id"), "latest_decisions")
     write_version(with_approval(stored, dec), "posts_reviewed")
-    return posts(spark, base).select(*POST_KEY).join(dec, "id").select(*POST_KEY, "approved")
+    return posts(spark, base, "id").select(*POST_KEY).join(dec, "id").select(*POST_KEY, "approved")
 
 
 def with_approval(posts: DataFrame, decisions: DataFrame) -> DataFrame:
@@ -165,7 +165,7 @@ def term_counts(spark: SparkSession, base: str, ngrams=(1, 2), min_df: int = 2,
     """Document frequency and total count of each word n-gram, stop words removed first."""
     from ..operators.topics import doc_terms, term_statistics
 
-    docs = posts(spark, base).where(F.col("text").isNotNull())
+    docs = posts(spark, base, "text").where(F.col("text").isNotNull())
     terms = doc_terms(docs, "text", ngrams, stop_words)
     return term_statistics(terms, docs.count(), min_df, max_df)
 
@@ -174,7 +174,7 @@ def topic_model(spark: SparkSession, base: str, k: int = 20, seed: int = 42) ->
     """Fit an online LDA with ``k`` topics (20, 30 or 50) on post term counts; each post's topic mixture."""
     from ..operators.topics import fit_topics
 
-    docs = posts(spark, base).where(F.col("text").isNotNull())
+    docs = posts(spark, base, "text").where(F.col("text").isNotNull())
     return fit_topics(docs, k, seed).select(*POST_KEY, "topic", "topic_distribution")
 
 
@@ -182,7 +182,7 @@ def topic_tuning(spark: SparkSession, base: str, grid=None, folds: int = 5, seed
     """Five-fold perplexity search over topic count, learning decay, batch fraction and offset."""
     from ..operators.topics import tune_topics
 
-    docs = posts(spark, base).where(F.col("text").isNotNull())
+    docs = posts(spark, base, "text").where(F.col("text").isNotNull())
     return tune_topics(docs, grid, folds, seed)
 
 

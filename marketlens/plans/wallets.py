@@ -11,15 +11,21 @@ from ..operators import transfers as tr
 from ..operators.bars import keep_one
 from ..sources.tables import read_table, write_version
 
+HOLDING_COLUMNS = ["wallet", "chain", "token", "kind", "amount", "usd_value", "fetched_at"]
 
-def prepared_transfers(spark: SparkSession, base: str) -> DataFrame:
-    """One row per transaction of the stored ``transfers`` table."""
-    return tr.prepare_transfers(read_table(spark, base, "transfers"))
+
+def prepared_transfers(spark: SparkSession, base: str, *columns: str) -> DataFrame:
+    """One row per transaction of the stored ``transfers`` table.
+
+    The scan reads what identifies, orders and values a transaction, and the ``columns`` named besides.
+    """
+    needed = ["tx_hash", *tr.CONTENT_KEY, "decimals", "fetched_at", "source", *columns]
+    return tr.prepare_transfers(read_table(spark, base, "transfers", needed))
 
 
 def transfer_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Reduce multi-feed deliveries to one row per transaction and write the deduplicated table."""
-    df = prepared_transfers(spark, base).select(
+    df = prepared_transfers(spark, base, "approvals").select(
         "tx_hash", "ts", "chain", "token", "src", "dst", "amount",
         F.coalesce(F.col("approvals.suspicious"), F.lit(False)).alias("suspicious"), "source")
     return write_version(df, "transfers")
@@ -63,7 +69,7 @@ def transfer_edges(spark: SparkSession, base: str) -> DataFrame:
 
 def scam_flags(spark: SparkSession, base: str) -> DataFrame:
     """Each transfer flagged 1 when its approval check says suspicious."""
-    return tr.scam_flag(prepared_transfers(spark, base)).select("tx_hash", "ts", "token", "src", "dst", "scam_flag")
+    return tr.scam_flag(prepared_transfers(spark, base, "approvals")).select("tx_hash", "ts", "token", "src", "dst", "scam_flag")
 
 
 def fresh_wallets(spark: SparkSession, base: str, n: int = 10) -> DataFrame:
@@ -115,7 +121,7 @@ def latest_holdings(holdings: DataFrame, key: list[str]) -> DataFrame:
 
 def portfolio_share(spark: SparkSession, base: str) -> DataFrame:
     """Each holding's share of its wallet's USD value on one chain, largest first."""
-    h = latest_holdings(read_table(spark, base, "holdings"), ["wallet", "chain", "token", "kind"])
+    h = latest_holdings(read_table(spark, base, "holdings", HOLDING_COLUMNS), ["wallet", "chain", "token", "kind"])
     h = h.where(F.col("usd_value").isNotNull())
     wall = Window.partitionBy("wallet", "chain")
     total = F.sum("usd_value").over(wall)
@@ -132,7 +138,7 @@ def top_holders(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     per token before the shuffle, so a token with millions of holders sends
     at most ``k`` rows per task.
     """
-    h = read_table(spark, base, "holdings").where(F.col("kind") == "token")
+    h = read_table(spark, base, "holdings", HOLDING_COLUMNS).where(F.col("kind") == "token")
     h = latest_holdings(h, ["wallet", "token"])
     w = Window.partitionBy("token").orderBy(F.col("amount").desc(), "wallet")
     return h.select("token", F.row_number().over(w).alias("rank"), "wallet", "amount").where(F.col("rank") <= k) \
@@ -155,7 +161,7 @@ WITH prepared AS (
             CASE WHEN tx_hash IS NULL THEN src END, CASE WHEN tx_hash IS NULL THEN dst END,
             CASE WHEN tx_hash IS NULL THEN ts END, CASE WHEN tx_hash IS NULL THEN amount_raw END,
             CASE WHEN tx_hash IS NULL THEN amount END
-          ORDER BY fetched_at, source, block, src, dst, amount_raw, amount, gas_used) AS rn
+          ORDER BY fetched_at, source, src, dst, amount_raw, amount, block, gas_used) AS rn
         FROM transfers)
   WHERE rn = 1),
 flows AS (
