@@ -9,6 +9,8 @@ latest delivery replaces the whole row (keep last), ties broken by payload
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -407,25 +409,28 @@ def valuation_columns_job(spark: SparkSession, base: str) -> DataFrame:
 def csv_corpus_ingest(spark: SparkSession, base: str, paths: list[str] | None = None) -> DataFrame:
     """Read CSV post files with every column as text, skipping bad lines and missing files, then clean them.
 
-    ``paths`` name the CSV files (globs allowed); missing ones are skipped.
+    ``paths`` name the CSV files (globs allowed); those that match nothing are
+    skipped.  Each path is read by its own header, so column orders may differ
+    between paths, though not among the files of one glob.
     Without paths, the corpus is the ``posts`` table exported as one CSV set
     per source under the shared folder, read back the same way.  Cleaning
     drops NULL text, keeps one row per id (lowest seq), trims, and keeps
     texts of at least 6 characters.
     """
     from ..functions.text import strip_ws
-    from ..streaming.common import folder_exists
+    from ..sources.tables import path_matches
 
     if paths is None:
         folder = run_folder(spark, "csv_corpus")
         posts = read_table(spark, base, "posts", ["source", "id", "seq", "text", "username"])
         posts.write.partitionBy("source").option("header", True).option("escape", '"').option("multiLine", True).csv(folder)
         paths = [f"{folder}/source=*/*.csv"]
-    existing = [p for p in paths if "*" in p or folder_exists(spark, p)]
+    existing = [p for p in paths if path_matches(spark, p)]
     if not existing:
         return spark.createDataFrame([], "id string, seq string, text string")
-    raw = (spark.read.option("header", True).option("mode", "DROPMALFORMED").option("multiLine", True)
-           .option("escape", '"').option("ignoreMissingFiles", True).csv(existing))
+    reader = (spark.read.option("header", True).option("mode", "DROPMALFORMED").option("multiLine", True)
+              .option("escape", '"').option("ignoreMissingFiles", True))
+    raw = reduce(lambda x, y: x.unionByName(y, allowMissingColumns=True), [reader.csv(p) for p in existing])
     raw = raw.where(F.col("text").isNotNull())
     one = keep_one(raw, ["id"], F.col("seq").try_cast("bigint"), "min").select(*raw.columns)
     return one.withColumn("text", strip_ws(F.col("text"))).where(F.length("text") >= 6)

@@ -29,6 +29,13 @@ def scan_table(spark: SparkSession, base: str, name: str, columns=None, where=No
     return df
 
 
+def path_matches(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder exists at ``path``, which may hold wildcards, in any store Spark can read."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    found = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(place)
+    return found is not None and len(found) > 0
+
+
 def write_version(df: DataFrame, job: str, partition_by: list[str] | None = None) -> DataFrame:
     """Write ``df`` as a new version of a table and return a scan of that version.
 
