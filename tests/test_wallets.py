@@ -115,3 +115,11 @@ def test_running_by_key_matches_a_window_with_a_hot_key(spark):
     a = {r.i: (r._number, r._running) for r in got.collect()}
     b = {r.i: (r._number, r._running) for r in want.collect()}
     assert a == b
+
+
+def test_running_by_key_keeps_rows_without_a_key(spark):
+    from marketlens.operators.running import running_by_key
+
+    df = spark.createDataFrame([(None, 1, 2.0), (None, 2, None), ("a", 1, 5.0), (None, 3, 4.0)], "k string, t int, v double")
+    got = {(r["k"], r["t"]): (r["_number"], r["_running"]) for r in running_by_key(df, ["k"], ["t"], "v", partitions=3).collect()}
+    assert got == {(None, 1): (1, 2.0), (None, 2): (2, 2.0), (None, 3): (3, 6.0), ("a", 1): (1, 5.0)}
