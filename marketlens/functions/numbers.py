@@ -12,6 +12,11 @@ def to_number(c, default=None) -> Column:
     return parsed if default is None else F.coalesce(parsed, F.lit(default))
 
 
+def decimal_number(c: Column) -> Column:
+    """The double that a JSON number, or text holding a decimal number, stands for; anything else is NULL."""
+    return F.when(c.rlike(r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)?\s*$"), c.try_cast("double"))
+
+
 def from_base_units(raw: Column, decimals: Column) -> Column:
     """``raw / 10^decimals`` for an integer amount given as digits, exact before one rounding.
 

@@ -35,6 +35,11 @@ def event_time(c: Column) -> Column:
     return F.coalesce(year, iso_time(c))
 
 
+def calendar_day(c: Column) -> Column:
+    """The date of text that starts with a full ``yyyy-MM-dd`` date; else NULL."""
+    return F.when(c.rlike(r"^\d{4}-\d{2}-\d{2}($|[T ])"), F.try_to_date(F.substring(c, 1, 10)))
+
+
 def epoch_seconds(c: Column) -> Column:
     """Epoch seconds given as a number or numeric text."""
     return F.timestamp_seconds(c.try_cast("double"))

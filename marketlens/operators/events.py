@@ -78,11 +78,12 @@ def rating_volume_events(df: DataFrame, rating: str, q: float = 0.95, min_run: i
     """Big event where volume exceeds the series' ``q`` percentile while a rating run is active.
 
     ``run`` numbers consecutive runs of the ``rating`` label (see
-    ``change_runs``); a run is active when its number exceeds ``min_run``.
+    ``change_runs``); a run is active when its number exceeds ``min_run``, and
+    never where the rating is NULL.
     """
     df = change_runs(df, rating, "run", keys)
     p = F.percentile("volume", q).over(whole(keys))
-    return df.withColumn("event_flag", flag((F.col("volume") > p) & (F.col("run") > min_run)))
+    return df.withColumn("event_flag", flag((F.col("volume") > p) & (F.col("run") > min_run) & F.col(rating).isNotNull()))
 
 
 def social_growth_events(df: DataFrame, score: str = "social_score", q: float = 0.95, z: float = 2.0, n: int = 20,

@@ -63,3 +63,31 @@ def nearest_seeds(edges: DataFrame, seeds: DataFrame, max_hops: int) -> DataFram
         settled = settled.unionByName(level.select("node", "hops"))
         frontier = new
     return result.select(F.col("node").alias("wallet"), F.col("hops").cast("int"), F.col("seeds").cast("bigint"))
+
+
+def approximate_reach(edges: DataFrame, max_hops: int, group: list[str] = (), enough: float = 0.95, lg_k: int = 12) -> DataFrame:
+    """For every wallet, about how many others it reaches within ``max_hops``, and within how many hops most of them lie.
+
+    Each wallet carries a distinct-count sketch of what it reaches and takes
+    in those of its direct receivers once per hop, so the state is one sketch
+    of at most ``2^lg_k`` bytes per wallet, never a list of pairs.  The
+    standard error is about ``1.04 / sqrt(2^lg_k)`` (1.6%), and small counts
+    are exact.  ``depth`` is the first hop count that covers a share of
+    ``enough`` of the reach.
+    """
+    storage_root(edges.sparkSession)
+    g = list(group)
+    e = edges.where(F.col("src") != F.col("dst")).select(*g, "src", "dst").distinct().checkpoint()
+    nodes = edges.select(*g, F.explode(F.array("src", "dst")).alias("node"))
+    state = nodes.groupBy(*g, "node").agg(F.hll_sketch_agg("node", lg_k).alias("sketch")).withColumn(
+        "reaches", F.array().cast("array<bigint>")).checkpoint()
+    for _ in range(max_hops):
+        taken = e.join(state.select(*g, F.col("node").alias("dst"), "sketch"), [*g, "dst"]).select(
+            *g, F.col("src").alias("node"), "sketch", F.lit(None).cast("array<bigint>").alias("reaches"))
+        state = state.unionByName(taken).groupBy(*g, "node").agg(
+            F.hll_union_agg("sketch").alias("sketch"), F.max("reaches").alias("reaches"))
+        # The wallet itself is in its sketch and does not count.
+        state = state.withColumn("reaches", F.array_append("reaches", F.hll_sketch_estimate("sketch") - 1)).checkpoint()
+    reach = F.element_at("reaches", -1)
+    covered = F.filter("reaches", lambda r: r < enough * reach)
+    return state.select(*g, "node", reach.alias("reach"), F.when(reach > 0, F.size(covered) + 1).otherwise(0).alias("depth"))

@@ -367,31 +367,27 @@ def numeric_fields(spark: SparkSession, base: str) -> DataFrame:
 
 def valuation_columns(bars_df: DataFrame, change_pct: str | None = None, split_factor: str | None = None,
                       shares: str | None = None, vendor_adjusted: str | None = None) -> DataFrame:
-    """Adjusted close and market capitalisation.
+    """Adjusted close and market capitalisation, from whichever of the named columns a row has.
 
-    Adjusted close is the vendor's column when given, else ``close * (1 +
-    change% / 100)`` when a change column is given, else ``close * split
-    factor`` (factor 1 when absent).  Market cap is ``close * shares``
-    (shares 1 when absent).
+    Adjusted close is the vendor's own value, else ``close * (1 + change% /
+    100)``, else ``close * split factor``, else the close.  Market cap is
+    ``close * shares`` (shares 1 when absent).
     """
     close = F.col("close")
-    if vendor_adjusted:
-        adj = F.coalesce(F.col(vendor_adjusted), close)
-    elif change_pct:
-        adj = close * (1 + F.coalesce(F.col(change_pct), F.lit(0.0)) / 100)
-    else:
-        adj = close * (F.coalesce(F.col(split_factor), F.lit(1.0)) if split_factor else F.lit(1.0))
+    ways = [F.col(vendor_adjusted)] if vendor_adjusted else []
+    ways += [close * (1 + F.col(change_pct) / 100)] if change_pct else []
+    ways += [close * F.col(split_factor)] if split_factor else []
     cap = close * (F.coalesce(F.col(shares), F.lit(1.0)) if shares else F.lit(1.0))
-    return bars_df.withColumn("adjusted_close", adj).withColumn("market_cap", cap)
+    return bars_df.withColumn("adjusted_close", F.coalesce(*ways, close)).withColumn("market_cap", cap)
 
 
 def valuation_columns_job(spark: SparkSession, base: str) -> DataFrame:
     """Prepared bars with adjusted close and market capitalisation.
 
-    The bars table carries no vendor change, split or share columns, so for
-    crypto pairs the coin's circulating supply (market cap over price, from
-    the latest saved coin-series response of the coin) serves as the share
-    count; other bars use the defaults (factor 1, shares 1).
+    Daily stock bars take change, split factor and shares from their latest
+    ``bar_adjustments`` row.  For crypto pairs the coin's circulating supply
+    (market cap over price, from the latest saved coin-series response of the
+    coin) serves as the share count.
     """
     from .market import bars
 
@@ -401,8 +397,13 @@ def valuation_columns_job(spark: SparkSession, base: str) -> DataFrame:
         F.try_divide(pl.num(F.get(F.get(F.col("j.market_caps"), F.col("pos")), 1)), pl.num(F.get(F.col("e"), 1))).alias("supply"))
     supply = keep_one(supply.where(F.col("supply").isNotNull()), ["coin"], ["seq", "pos"], "max").select(
         F.concat(F.col("coin"), F.lit("-USD")).alias("symbol"), "supply")
-    b = bars(spark, base).join(supply, "symbol", "left")
-    out = valuation_columns(b, shares="supply")
+    adjustments = read_table(spark, base, "bar_adjustments")
+    fields = ["change_percent", "split_factor", "shares_outstanding"]
+    adjustments = keep_one(adjustments, ["symbol", "source", "ts"], ["fetched_at", *fields], "max").select(
+        "symbol", "source", "ts", *fields, F.lit("1d").alias("resolution"))
+    b = bars(spark, base, "close").join(adjustments, ["symbol", "source", "ts", "resolution"], "left").join(supply, "symbol", "left")
+    b = b.withColumn("shares", F.coalesce(F.col("shares_outstanding").cast("double"), "supply"))
+    out = valuation_columns(b, change_pct="change_percent", split_factor="split_factor", shares="shares")
     return out.select("symbol", "resolution", "source", "ts", "close", "adjusted_close", "market_cap")
 
 

@@ -7,12 +7,13 @@ otherwise.  The series key is (symbol, resolution, source), ordered by time.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import vibe_score
 from ..operators import events as ev
 from ..operators import features as ft
-from ..operators.bars import SERIES, clean_bars, latest_bars, prepare_bars
+from ..operators.bars import SERIES, clean_bars, keep_one, latest_bars, prepare_bars, running
 from ..operators.indicators import add_rsi_macd, rsi_label
 from ..sources.tables import read_table
 
@@ -157,27 +158,72 @@ def detect_spikes(spark: SparkSession, base: str, threshold: float = 2.0) -> Dat
     return ev.detect_spikes(bars(spark, base, "volume"), "volume", threshold).select(*BAR_OUT, "position", "volume", "z")
 
 
+def with_ratings(b: DataFrame, ratings: DataFrame) -> DataFrame:
+    """Bars with the analyst rating in force: the symbol's latest one at or before the bar (NULL before the first).
+
+    Of two ratings given on one day the one fetched later counts.
+    """
+    r = keep_one(ratings.where(F.col("rating").isNotNull()), ["symbol", "ts"], ["fetched_at", "rating"], "max")
+    both = b.withColumn("_is_bar", F.lit(1)).unionByName(
+        r.select("symbol", "ts", "rating", F.lit(0).alias("_is_bar")), allowMissingColumns=True)
+    upto = Window.partitionBy("symbol").orderBy("ts", "_is_bar").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return both.withColumn("rating", F.last("rating", ignorenulls=True).over(upto)).where(F.col("_is_bar") == 1).drop("_is_bar")
+
+
 def rating_volume_events(spark: SparkSession, base: str, min_run: int = 0) -> DataFrame:
-    """Volume above its 95th percentile while a rating run is active.
+    """Volume above its 95th percentile while a run of one analyst rating is active."""
+    rated = with_ratings(bars(spark, base, "volume"), read_table(spark, base, "ratings"))
+    return ev.rating_volume_events(rated, "rating", 0.95, min_run).select(*BAR_OUT, "volume", "rating", "run", "event_flag")
+
+
+def with_activity_score(b: DataFrame, activity: DataFrame) -> DataFrame:
+    """Bars with their coin's ``activity_score`` of the day: (followers + changed code lines) / 1000.
 
-    The stored tables carry no analyst ratings, so the rating regime is taken
-    from the bars themselves: the RSI label (overbought, oversold, neutral)
-    stands in as the rating whose runs are numbered.
+    A day without both counts keeps the score before it.
     """
-    df = add_rsi_macd(bars(spark, base, "volume")).withColumn("rating", rsi_label())
-    df = ev.rating_volume_events(df, "rating", 0.95, min_run)
-    return df.select(*BAR_OUT, "volume", "rating", "run", "event_flag")
+    score = (F.col("followers") + F.col("code_changes")) / 1000
+    a = activity.select("symbol", F.to_date("ts").alias("_day"), "fetched_at", score.alias("_score")).where(F.col("_score").isNotNull())
+    a = keep_one(a, ["symbol", "_day"], ["fetched_at", "_score"], "max").drop("fetched_at")
+    scored = b.withColumn("_day", F.to_date("ts")).join(a, ["symbol", "_day"], "left")
+    return scored.withColumn("activity_score", F.last("_score", ignorenulls=True).over(running())).drop("_day", "_score")
 
 
 def social_growth_events(spark: SparkSession, base: str) -> DataFrame:
-    """Volume surge together with social-score growth above its 95th percentile.
+    """Volume surge together with growth of the follower and code-activity score above its 95th percentile."""
+    df = with_activity_score(bars(spark, base, "volume"), read_table(spark, base, "coin_activity"))
+    df = ev.social_growth_events(df, "activity_score")
+    return df.select(*BAR_OUT, "volume", "activity_score", "volume_z", "social_growth", "event_flag")
 
-    The vendor social score of each bar is the growth input; a follower and
-    code-activity score built as ``(followers + code churn) / 1000`` plugs in
-    through ``operators.events.social_growth_events(score=...)``.
+
+def symbol_day_panel(spark: SparkSession, base: str) -> DataFrame:
+    """One row per symbol and day: close and its change, chat posts and their vibe, articles and their sentiment.
+
+    Daily bars give the close before finer ones.  Each table is reduced to a
+    row per symbol and day before they meet.
     """
-    df = ev.social_growth_events(bars(spark, base, "volume", "social_score"))
-    return df.select(*BAR_OUT, "volume", "social_score", "volume_z", "social_growth", "event_flag")
+    from .news import first_articles
+    from .social import posts
+
+    def pair(symbol, ts):
+        return [F.regexp_replace(symbol, "-USD$", "").alias("symbol"), F.to_date(ts).alias("day")]
+
+    closes = bars(spark, base, "close").groupBy(*pair("symbol", "ts")).agg(
+        F.max_by("close", F.struct(F.col("resolution") == "1d", "ts", "seq")).alias("close"))
+    p = posts(spark, base, "channel", "created_at", "sentiment_label", "sentiment_score", "likes", "reposts", "replies")
+    vibe = vibe_score(*[F.col(c) for c in ("sentiment_label", "sentiment_score", "likes", "reposts", "replies")])
+    chat = p.where((F.col("source") == "ticker_chat") & F.col("channel").isNotNull()).groupBy(*pair("channel", "created_at")).agg(
+        F.count(F.lit(1)).alias("posts"), F.avg(vibe).alias("vibe"))
+    news = first_articles(read_table(spark, base, "news", ["url", "fetched_at", "source", "ts", "symbol", "sentiment_score"]))
+    news = news.where(F.col("symbol").isNotNull()).groupBy(*pair("symbol", "ts")).agg(
+        F.count(F.lit(1)).alias("articles"), F.avg("sentiment_score").alias("news_sentiment"))
+    panel = closes.unionByName(chat, allowMissingColumns=True).unionByName(news, allowMissingColumns=True)
+    panel = panel.where(F.col("day").isNotNull()).groupBy("symbol", "day").agg(
+        *[F.max(c).alias(c) for c in ("close", "posts", "vibe", "articles", "news_sentiment")])
+    before = Window.partitionBy("symbol").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    previous = F.last("close", ignorenulls=True).over(before)
+    return panel.withColumn("change", F.try_divide("close", previous) - 1).select(
+        "symbol", "day", "close", "change", F.coalesce("posts", F.lit(0)).alias("posts"), "vibe",
+        F.coalesce("articles", F.lit(0)).alias("articles"), "news_sentiment")
 
 
 def clean_bars_job(spark: SparkSession, base: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,8 +14,6 @@ from ..operators.sentiment import classify, lexicon_model
 from ..session import run_folder
 from ..sources.tables import read_table, write_version
 
-log = logging.getLogger(__name__)
-
 POST_KEY = ["source", "id"]
 
 
@@ -186,31 +184,63 @@ def topic_tuning(spark: SparkSession, base: str, grid=None, folds: int = 5, seed
     return tune_topics(docs, grid, folds, seed)
 
 
-def media_annotation(spark: SparkSession, base: str, images: str | None = None) -> DataFrame:
-    """Each post image with width, height, status and the post's first 50 characters.
+PNG_START, PNG_END = "89504E470D0A1A0A0000000D49484452", "0000000049454E44AE426082"
+"""Hex of a PNG file's signature with the head of its first chunk, and of its closing chunk."""
+
+
+def png_sizes(images: DataFrame) -> DataFrame:
+    """Width and height of PNG files, from their header; NULL for cut-off, empty or other content."""
+    def number(at):
+        return F.conv(F.hex(F.substring("content", at, 4)), 16, 10).cast("int")
+
+    whole = (F.hex(F.substring("content", 1, 16)) == PNG_START) & (F.hex(F.substring("content", -12, 12)) == PNG_END)
+    return images.select("url", "fetched_at", F.when(whole, number(17)).alias("width"), F.when(whole, number(21)).alias("height"))
 
-    Images are read with Spark's image source from ``images`` (default
-    ``{base}/images``), matched to a post's media entries by file name.
-    Status is ``ok``, ``missing`` (no such file) or ``unreadable`` (not a
-    decodable image).
+
+def media_annotation(spark: SparkSession, base: str) -> DataFrame:
+    """Each image of a post with width, height, status and the post's first 50 characters.
+
+    Files are matched by link, the latest readable fetch of a link winning.
+    Status is ``ok``, ``missing`` (no file for the link) or ``unreadable``
+    (the content is no whole PNG file).
     """
-    p = posts(spark, base).select(*POST_KEY, F.substring("text", 1, 50).alias("text_50"),
-                                  F.posexplode("media").alias("media_pos", "media_url"))
-    p = p.withColumn("file", F.element_at(F.split("media_url", "/"), -1))
-    folder = images or f"{base.rstrip('/')}/images"
-    try:
-        img = spark.read.format("image").option("dropInvalid", False).load(folder).select(
-            F.element_at(F.split("image.origin", "/"), -1).alias("file"),
-            F.col("image.width").alias("width"), F.col("image.height").alias("height"))
-    except Exception as err:
-        log.info("no image folder at %s: %s", folder, str(err).splitlines()[0])
-        img = spark.createDataFrame([], "file string, width int, height int")
-    img = keep_one(img, ["file"], "width", "max")
-    out = p.join(img.withColumn("_found", F.lit(True)), "file", "left")
-    status = F.when(F.col("_found").isNull(), "missing").when(F.col("width") < 0, "unreadable").otherwise("ok")
-    ok = F.col("width") >= 0
-    return out.select(*POST_KEY, "media_pos", "media_url", F.when(ok, F.col("width")).alias("width"),
-                      F.when(ok, F.col("height")).alias("height"), status.alias("status"), "text_50")
+    p = posts(spark, base, "text", "media").select(
+        *POST_KEY, F.substring("text", 1, 50).alias("text_50"), F.posexplode("media").alias("media_pos", "media_url"))
+    sizes = png_sizes(read_table(spark, base, "images", ["url", "fetched_at", "content"]))
+    readable = F.col("width").isNotNull().alias("_ok")
+    files = keep_one(sizes, ["url"], [readable, "fetched_at", "width", "height"], "max")
+    out = p.join(files.withColumnRenamed("url", "media_url").withColumn("_found", F.lit(True)), "media_url", "left")
+    status = F.when(F.col("_found").isNull(), "missing").when(F.col("width").isNull(), "unreadable").otherwise("ok")
+    return out.select(*POST_KEY, "media_pos", "media_url", "width", "height", status.alias("status"), "text_50")
+
+
+COUNTS = ["likes", "reposts", "replies"]
+
+
+def refreshed_counts(posts: DataFrame) -> DataFrame:
+    """The first arrival of each post with its newest known counts, and whether any of them ``changed``."""
+    rest = [c for c in posts.columns if c not in POST_KEY]
+    newest = [F.max_by(c, F.when(F.col(c).isNotNull(), F.col("seq"))).alias(f"_new_{c}") for c in COUNTS]
+    one = posts.where(F.col("id").isNotNull()).groupBy(*POST_KEY).agg(F.min_by(F.struct(*rest), "seq").alias("_row"), *newest)
+    same = reduce(lambda a, b: a & b, [F.col(f"_row.{c}").eqNullSafe(F.col(f"_new_{c}")) for c in COUNTS])
+    return one.select(*[F.col(c) if c in POST_KEY else F.col(f"_new_{c}" if c in COUNTS else f"_row.{c}").alias(c)
+                        for c in posts.columns], (~same).alias("changed"))
+
+
+def post_count_refresh(spark: SparkSession, base: str) -> DataFrame:
+    """Engagement counts and vibe of every post as of its latest fetch; all else stays as first stored.
+
+    A later NULL never erases a count.  The new version of the posts table
+    holds one row per post, and all posts without an id as they are.
+    """
+    stored = read_table(spark, base, "posts")
+    fresh = refreshed_counts(stored)
+    no_id = stored.where(F.col("id").isNull()).withColumn("changed", F.lit(False))
+    p = write_version(fresh.unionByName(no_id), "posts_refreshed").where(F.col("id").isNotNull())
+    v = tx.vibe_score(F.col("sentiment_label"), F.col("sentiment_score"), *[F.col(c) for c in COUNTS])
+    return p.withColumn("vibe_score", v).select(
+        *POST_KEY, "text", *COUNTS, "vibe_score",
+        tx.vibe_label(F.col("vibe_score"), *[F.col(c) for c in COUNTS]).alias("vibe_label"), "changed")
 
 
 # -- Reference SQL (DuckDB; tables as views under their names) ---------------------

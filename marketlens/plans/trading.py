@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..operators import events as ev
 from ..operators import trading as td
 from ..operators.bars import SERIES
+from ..sources.tables import write_version
 from .market import PREPARED_BARS_SQL, bars
 
 BAR_OUT = SERIES + ["ts"]
@@ -63,6 +66,35 @@ def bracket_exits(spark: SparkSession, base: str) -> DataFrame:
     return td.bracket_exits(with_orders)
 
 
+STRATEGIES = ["baseline", "bracket", "mean_reversion", "sentiment_momentum"]
+
+
+def strategy_comparison(spark: SparkSession, base: str) -> DataFrame:
+    """The four strategies ranked on every series by profit per money staked, those without trades included."""
+    b = write_version(bars(spark, base, "open", "high", "low", "volume", "social_score"), "strategy_bars")
+    flagged = ev.volume_sentiment_events(b)
+    orders = td.bracket_orders(flagged.where(F.col("event_flag") == ev.BIG))
+    exits = td.bracket_exits(b.join(orders.drop("entry_price"), BAR_OUT, "left").withColumn("entry_price", F.col("close")))
+    closed = exits.where(F.col("exit_time").isNotNull()).select(*BAR_OUT, "pnl").join(
+        orders.select(*BAR_OUT, "entry_price", "size"), BAR_OUT)
+    trades = {
+        "baseline": td.intrabar_trades(td.baseline_signals(b)),
+        "bracket": closed,
+        "mean_reversion": td.position_trades(td.mean_reversion_signals(b)).withColumn("size", F.lit(1.0)),
+        "sentiment_momentum": td.position_trades(td.sentiment_momentum_signals(b)).withColumn("size", F.lit(1.0)),
+    }
+    totals = reduce(DataFrame.unionByName, [
+        t.groupBy(*SERIES).agg(
+            F.count(F.lit(1)).alias("trades"), F.count_if(F.col("pnl") > 0).alias("wins"), F.sum("pnl").alias("profit"),
+            F.sum(F.col("entry_price") * F.col("size")).alias("staked")).withColumn("strategy", F.lit(name))
+        for name, t in trades.items()])
+    every = b.select(*SERIES).distinct().withColumn("strategy", F.explode(F.array(*[F.lit(s) for s in STRATEGIES])))
+    out = every.join(totals, [*SERIES, "strategy"], "left").fillna(0, ["trades", "wins", "profit", "staked"])
+    out = out.withColumn("roi", F.try_divide("profit", "staked"))
+    rank = F.row_number().over(Window.partitionBy(*SERIES).orderBy(F.col("roi").desc_nulls_last(), "strategy"))
+    return out.select(*SERIES, "strategy", "trades", "wins", "profit", "staked", "roi", rank.alias("rank"))
+
+
 # -- Reference SQL (DuckDB; tables as views under their names) ---------------------
 
 _W = "PARTITION BY symbol, resolution, source ORDER BY ts"

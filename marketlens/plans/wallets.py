@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from ..operators import transfers as tr
 from ..operators.bars import keep_one
+from ..operators.graph import hop_reach
 from ..sources.tables import read_table, write_version
 
 HOLDING_COLUMNS = ["wallet", "chain", "token", "kind", "amount", "usd_value", "fetched_at"]
@@ -145,6 +146,69 @@ def top_holders(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
         .select("token", F.col("rank").cast("int").alias("rank"), "wallet", "amount")
 
 
+def price_at(rows: DataFrame, prices: DataFrame) -> DataFrame:
+    """Add the latest ``price`` at or before each row's ``ts``, however old.
+
+    Prices and rows meet by the hour.  An hour's own prices are searched
+    first; otherwise the last price of the hours before it holds, which one
+    ordered pass over the hours (a few thousand a year) carries forward.
+    """
+    hour = F.date_trunc("hour", "ts").alias("_hour")
+    within = prices.groupBy(hour).agg(F.sort_array(F.collect_list(F.struct("ts", "price"))).alias("_prices"),
+                                      F.max_by("price", "ts").alias("_last"))
+    earlier = Window.orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = rows.select(hour).distinct().join(within, "_hour", "full").select(
+        "_hour", "_prices", F.last("_last", ignorenulls=True).over(earlier).alias("_before"))
+    at = F.try_element_at(F.filter("_prices", lambda p: p["ts"] <= F.col("ts")), F.lit(-1))["price"]
+    return rows.withColumn("_hour", F.date_trunc("hour", "ts")).join(hours, "_hour", "left").withColumn(
+        "price", F.coalesce(at, "_before")).drop("_hour", "_prices", "_before")
+
+
+def gas_cost_daily(spark: SparkSession, base: str) -> DataFrame:
+    """Per day: Ethereum transfers, distinct senders, mean gas price (gwei) and fees (ether).
+
+    ``correlation`` relates senders to the gas price over all days that have
+    one.
+    """
+    from .ingest import gas_rows, payloads
+
+    history = gas_rows(payloads(spark, base)).where(F.col("source") == "history")
+    prices = keep_one(history, ["ts"], ["seq", "pos"], "min").select("ts", F.col("average_gas").alias("price"))
+    t = prepared_transfers(spark, base, "gas_used").where(F.col("chain") == "ethereum").select("ts", "src", "gas_used")
+    daily = price_at(t, prices).groupBy(F.to_date("ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("transfers"), F.countDistinct("src").alias("senders"),
+        (F.avg("price") / 1e9).alias("mean_gas"), F.sum(F.col("gas_used") * F.col("price") / 1e18).alias("fees"))
+    # One row per calendar day, so one frame over all of them is small.
+    days = Window.partitionBy(F.lit(0))
+    with_gas = F.when(F.col("mean_gas").isNotNull(), F.col("senders"))
+    varies = (F.min(with_gas).over(days) < F.max(with_gas).over(days)) & (F.min("mean_gas").over(days) < F.max("mean_gas").over(days))
+    return daily.withColumn("correlation", F.when(varies, F.corr(with_gas.cast("double"), F.col("mean_gas")).over(days)))
+
+
+def holder_behaviour(spark: SparkSession, base: str, k: int = 10, max_hops: int = 4, fresh_below: int = 10) -> DataFrame:
+    """What the ``k`` largest holders of each token moved, how far it spreads, and whether they look fresh or suspicious.
+
+    Only transfers that touch a holder are totalled; a wallet is fresh when it
+    takes part in fewer than ``fresh_below`` transfers over all tokens.
+    """
+    holders = write_version(top_holders(spark, base, k).withColumnRenamed("amount", "balance"), "top_holders")
+    t = write_version(prepared_transfers(spark, base, "approvals").select(
+        "ts", "token", "src", "dst", "amount", F.coalesce("approvals.suspicious", F.lit(False)).alias("suspicious")), "holder_transfers")
+    flows = tr.directional_flows(t).join(holders.select("wallet").distinct(), "wallet", "left_semi")
+    moved = flows.groupBy("token", "wallet").agg(
+        F.sum("inflow").alias("inflow"), F.sum("outflow").alias("outflow"), F.count(F.lit(1)).alias("transfers"),
+        F.count_if("suspicious").alias("suspicious"), F.min("ts").alias("first_ts"))
+    moved = write_version(moved, "holder_flows")
+    total = moved.groupBy("wallet").agg(F.sum("transfers").alias("_all"))
+    edges = t.where(F.col("src").isNotNull() & F.col("dst").isNotNull())
+    reach = hop_reach(edges, holders.select("token", F.col("wallet").alias("seed")), max_hops, ["token"])
+    depth = reach.groupBy("token", F.col("seed").alias("wallet")).agg(F.max("hops").alias("depth"))
+    out = holders.join(moved, ["token", "wallet"], "left").join(total, "wallet", "left").join(depth, ["token", "wallet"], "left")
+    out = out.fillna(0, ["inflow", "outflow", "transfers", "suspicious", "depth", "_all"])
+    return out.select("token", "rank", "wallet", "balance", "inflow", "outflow", "transfers", "suspicious", "first_ts", "depth",
+                      F.when(F.col("_all") < fresh_below, 1).otherwise(0).alias("fresh"))
+
+
 # -- Reference SQL (DuckDB; tables as views under their names) ---------------------
 
 PREPARED_TRANSFERS_SQL = """

@@ -31,6 +31,22 @@ def of_source(payloads: DataFrame, *sources: str) -> DataFrame:
     return unique_payloads(p).where(is_valid_json(F.col("body")))
 
 
+def is_error(body: Column) -> Column:
+    """True when the body is an object with an ``error`` key."""
+    return F.coalesce(F.array_contains(F.json_object_keys(body), "error"), F.lit(False))
+
+
+def answers(payloads: DataFrame, *sources: str) -> DataFrame:
+    """Distinct payloads of the given shapes that are valid JSON and no error object."""
+    return of_source(payloads, *sources).where(~is_error(F.col("body")))
+
+
+def refused(payloads: DataFrame, *sources: str) -> DataFrame:
+    """Distinct payloads of the given shapes that ``answers`` leaves out."""
+    p = unique_payloads(payloads.where(F.col("source").isin(list(sources))))
+    return p.where(~is_valid_json(F.col("body")) | is_error(F.col("body")))
+
+
 def rejects(payloads: DataFrame, text_sources=("bars_csv",)) -> DataFrame:
     """Distinct payloads whose body is not valid JSON (empty, truncated, HTML); text shapes excluded."""
     p = payloads.where(~F.col("source").isin(list(text_sources)))
