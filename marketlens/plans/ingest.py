@@ -21,7 +21,8 @@ from ..operators.merge import merge_keep_first
 from ..operators.sentiment import classify, lexicon_model
 from ..session import run_folder
 from ..sources import payloads as pl
-from ..sources.tables import read_table, write_version
+from ..sources.store import add_to_table
+from ..sources.tables import read_table
 
 GAS_HISTORY = "struct<result: array<struct<unixTimeStamp: string, gasPrice: string>>>"
 GAS_SNAPSHOT = "struct<result: struct<FastGasPrice: string, ProposeGasPrice: string, SafeGasPrice: string, LastBlock: string>>"
@@ -53,7 +54,7 @@ def payloads(spark: SparkSession, base: str) -> DataFrame:
 
 def payload_rejects(spark: SparkSession, base: str) -> DataFrame:
     """Responses whose body is not a complete JSON value, written to a quarantine table."""
-    return write_version(pl.rejects(payloads(spark, base)), "quarantine")
+    return add_to_table(pl.rejects(payloads(spark, base)), base, "quarantine", "payloads", ["seq"])
 
 
 # -- gas prices ---------------------------------------------------------------
@@ -86,12 +87,17 @@ def gas_rows(p: DataFrame) -> DataFrame:
 
 
 def gas_price_ingest(spark: SparkSession, base: str, stored: DataFrame | None = None) -> DataFrame:
-    """One gas price row per time from three feeds; history beats snapshot beats daily; stored rows kept."""
-    rows = gas_rows(payloads(spark, base))
+    """One gas price row per time from three feeds; history beats snapshot beats daily; stored rows kept.
+
+    Responses that do not parse go to the quarantine table.
+    """
+    p = payloads(spark, base)
+    add_to_table(pl.rejects(p.where(F.col("source").startswith("gas_"))), base, "quarantine", "gas", ["seq"])
+    rows = gas_rows(p)
     best = keep_one(rows, ["ts"], ["_rank", "seq", "pos"], "min").drop("_rank", "seq", "pos")
     if stored is not None:
         best = stored.select(*best.columns).unionByName(best.join(stored.select("ts"), "ts", "left_anti"))
-    return write_version(best, "gas_prices")
+    return add_to_table(best, base, "gas_prices", "gas", ["ts"])
 
 
 # -- option quotes ------------------------------------------------------------
@@ -119,15 +125,15 @@ def option_rows(p: DataFrame) -> DataFrame:
 def option_chain_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Merge saved option chains into the stored quotes; the latest delivery replaces the whole row.
 
-    The merged table is written as a new version; the stored input is never
-    overwritten in place.
+    New deliveries are added to the stored table; the rows returned are the
+    merged view of it.
     """
     key = ["symbol", "option_type", "expiration", "strike"]
     cols = key + ["last_price", "implied_vol", "open_interest", "volume", "fetched_at"]
-    new = option_rows(payloads(spark, base)).select(*cols, F.lit(1).alias("_src"), "seq", "pos")
+    new = add_to_table(option_rows(payloads(spark, base)), base, "option_quotes", "option_chains", ["seq"])
+    new = new.select(*cols, F.lit(1).alias("_src"), "seq", "pos")
     stored = read_table(spark, base, "option_quotes").select(*cols, F.lit(0).alias("_src"), "seq", F.lit(0).alias("pos"))
-    merged = keep_one(new.unionByName(stored), key, ["_src", "seq", "pos"], "max").select(*cols)
-    return write_version(merged, "option_quotes")
+    return keep_one(new.unionByName(stored), key, ["_src", "seq", "pos"], "max").select(*cols)
 
 
 # -- posts ----------------------------------------------------------------------
@@ -163,7 +169,7 @@ def social_post_ingest(spark: SparkSession, base: str, model_factory=lexicon_mod
     out = scored.withColumn("vibe_score", v).withColumn(
         "vibe_label", vibe_label(F.col("vibe_score"), F.col("likes"), F.col("reposts"), F.col("replies"))).withColumn(
         "approved", F.lit(False))
-    return write_version(out, "posts_new")
+    return add_to_table(out, base, "posts", "social_posts", ["source", "id"])
 
 
 def ticker_message_rows(p: DataFrame) -> DataFrame:
@@ -184,7 +190,7 @@ def ticker_message_ingest(spark: SparkSession, base: str) -> DataFrame:
     cols = ["source", "id", "channel", "username", "created_at", "text", "likes", "conversation_id"]
     cand = cand.select(*cols)
     stored = read_table(spark, base, "posts", ["source", "id"]).where(F.col("source") == "ticker_chat").select("id")
-    cand.join(stored, "id", "left_anti").write.parquet(run_folder(spark, "posts_append"))
+    add_to_table(cand.join(stored, "id", "left_anti"), base, "posts", "ticker_messages", ["id"])
     return cand
 
 
@@ -201,7 +207,7 @@ def news_ingest(spark: SparkSession, base: str) -> DataFrame:
     """One article row per URL (first arrival); URLs not yet stored are appended to the article table."""
     cand = keep_one(news_rows(payloads(spark, base)), ["url"], ["seq", "pos"], "min").select("url", "ts", "title", "text")
     stored = read_table(spark, base, "news", ["url"])
-    cand.join(stored, "url", "left_anti").write.parquet(run_folder(spark, "news_append"))
+    add_to_table(cand.join(stored, "url", "left_anti"), base, "news", "newswire", ["url"])
     return cand
 
 
@@ -224,7 +230,7 @@ def indicator_ingest(spark: SparkSession, base: str) -> DataFrame:
     cand = keep_one(indicator_rows(payloads(spark, base)), key, ["seq", "pos"], "min")
     stored = read_table(spark, base, "indicators", key)
     new = cand.join(stored, key, "left_anti").select(*key, "value", "unit", "frequency")
-    return write_version(new, "indicators_append")
+    return add_to_table(new, base, "indicators", "macro_records", key)
 
 
 # -- bars -------------------------------------------------------------------------
@@ -263,9 +269,9 @@ def bar_rows(p: DataFrame) -> DataFrame:
 def bar_ingest(spark: SparkSession, base: str) -> DataFrame:
     """Bars from four response shapes; per (symbol, ts, source) the latest delivery replaces the row."""
     rows = bar_rows(payloads(spark, base))
-    best = keep_one(rows, ["symbol", "ts", "source"], ["seq", "pos"], "max").select(
-        "symbol", "ts", "source", "open", "high", "low", "close", "volume")
-    return write_version(best, "bars_ingested")
+    best = keep_one(rows, ["symbol", "ts", "source"], ["seq", "pos"], "max")
+    stored = add_to_table(best, base, "bars", "bar_responses", ["symbol", "ts", "source", "seq"])
+    return stored.select("symbol", "ts", "source", "open", "high", "low", "close", "volume")
 
 
 def coin_turnover(spark: SparkSession, base: str) -> DataFrame:
@@ -307,7 +313,7 @@ def wallet_flow_rows(p: DataFrame) -> DataFrame:
 
 def wallet_flow_ingest(spark: SparkSession, base: str) -> DataFrame:
     """One append-only log of wallet inflows from five feed shapes (nothing deduplicated)."""
-    return write_version(wallet_flow_rows(payloads(spark, base)), "wallet_flows")
+    return add_to_table(wallet_flow_rows(payloads(spark, base)), base, "wallet_flows", "wallet_feeds", ["seq"])
 
 
 def raw_result_landing(spark: SparkSession, base: str) -> DataFrame:
@@ -315,7 +321,7 @@ def raw_result_landing(spark: SparkSession, base: str) -> DataFrame:
     d = pl.parse(pl.of_source(payloads(spark, base), "gas_daily"), "struct<rows: array<string>>")
     out = d.select(F.col("entity").alias("query_id"), F.explode("j.rows").alias("data"),
                    F.col("fetched_at").alias("ingested_at"), "seq")
-    return write_version(out, "raw_results")
+    return add_to_table(out, base, "raw_results", "saved_results", ["seq"])
 
 
 # -- free-form shapes -------------------------------------------------------------
@@ -446,10 +452,8 @@ def wallet_flow_report(spark: SparkSession, base: str, capital: float = 1000.0)
     """
     from pyspark.sql import Window
 
-    flows = wallet_flow_rows(payloads(spark, base))
+    log = wallet_flow_ingest(spark, base)
     root = run_folder(spark, "wallet_flow_report")
-    flows.write.mode("append").parquet(f"{root}/wallet_flows")
-    log = spark.read.parquet(f"{root}/wallet_flows")
     log.groupBy("wallet").agg(F.sum("inflow").alias("total_inflow"), F.sum("outflow").alias("total_outflow")).withColumn(
         "net_flow", F.col("total_inflow") - F.col("total_outflow")).write.mode("overwrite").parquet(f"{root}/wallet_analysis")
     daily = log.where(F.col("ts").isNotNull()).groupBy(F.to_date("ts").alias("day")).agg(

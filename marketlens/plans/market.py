@@ -504,3 +504,31 @@ SELECT symbol, resolution, source, ts, rsi, macd, macd_signal,
        CASE WHEN abs(macd - macd_signal) > stddev_samp(macd) OVER ({_S}) AND abs(rsi - 50) > 20
             THEN 'big_event' ELSE 'normal' END AS event_flag
 FROM with_macd"""
+
+SYMBOL_DAY_PANEL_SQL = PREPARED_BARS_SQL.rstrip() + """,
+closes AS (
+  SELECT regexp_replace(symbol, '-USD$', '') AS symbol, CAST(ts AS DATE) AS day,
+         arg_max(close, (CASE WHEN resolution = '1d' THEN 1 ELSE 0 END, ts, seq)) AS close
+  FROM prepared GROUP BY ALL),
+first_posts AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY source, id ORDER BY seq) AS rn FROM posts WHERE id IS NOT NULL)
+  WHERE rn = 1 AND source = 'ticker_chat' AND channel IS NOT NULL),
+chat AS (
+  SELECT regexp_replace(channel, '-USD$', '') AS symbol, CAST(created_at AS DATE) AS day, count(*) AS posts,
+         avg(least(greatest((CASE sentiment_label WHEN 'POSITIVE' THEN coalesce(sentiment_score, 0.0)
+                                  WHEN 'NEGATIVE' THEN -coalesce(sentiment_score, 0.0) ELSE 0.0 END
+                             + (coalesce(likes, 0) + 2 * coalesce(reposts, 0) + coalesce(replies, 0)) / 1000.0) * 5, 0.0), 10.0)) AS vibe
+  FROM first_posts GROUP BY ALL),
+articles AS (
+  SELECT regexp_replace(symbol, '-USD$', '') AS symbol, CAST(ts AS DATE) AS day, count(*) AS articles,
+         avg(sentiment_score) AS news_sentiment
+  FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at, source, ts) AS rn FROM news)
+  WHERE rn = 1 AND symbol IS NOT NULL GROUP BY ALL),
+days AS (SELECT symbol, day FROM closes UNION SELECT symbol, day FROM chat UNION SELECT symbol, day FROM articles),
+joined AS (SELECT * FROM days LEFT JOIN closes USING (symbol, day) LEFT JOIN chat USING (symbol, day)
+           LEFT JOIN articles USING (symbol, day) WHERE day IS NOT NULL)
+SELECT symbol, day, close,
+       close / nullif(last_value(close IGNORE NULLS) OVER (
+         PARTITION BY symbol ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) - 1 AS change,
+       coalesce(posts, 0) AS posts, vibe, coalesce(articles, 0) AS articles, news_sentiment
+FROM joined"""

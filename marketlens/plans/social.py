@@ -307,3 +307,21 @@ APPLY_REVIEWS_SQL = PREPARED_POSTS_SQL + "," + _DECISIONS + """,
 latest AS (
   SELECT post_id, arg_max(verb = 'approve', (decided_at, verb <> 'approve')) AS approved FROM decisions GROUP BY post_id)
 SELECT p.source, p.id, l.approved FROM prepared p JOIN latest l ON p.id = l.post_id"""
+
+POST_COUNT_REFRESH_SQL = """
+WITH fresh AS (
+  SELECT source, id, arg_min(struct_pack(t := text, label := sentiment_label, score := sentiment_score, l := likes, rp := reposts, re := replies), seq) AS s,
+         arg_max(likes, seq) FILTER (likes IS NOT NULL) AS likes, arg_max(reposts, seq) FILTER (reposts IS NOT NULL) AS reposts,
+         arg_max(replies, seq) FILTER (replies IS NOT NULL) AS replies
+  FROM posts WHERE id IS NOT NULL GROUP BY ALL),
+v AS (
+  SELECT *, least(greatest((CASE s.label WHEN 'POSITIVE' THEN coalesce(s.score, 0.0) WHEN 'NEGATIVE' THEN -coalesce(s.score, 0.0)
+                            ELSE 0.0 END + (coalesce(likes, 0) + 2 * coalesce(reposts, 0) + coalesce(replies, 0)) / 1000.0) * 5,
+                           0.0), 10.0) AS vibe_score
+  FROM fresh)
+SELECT source, id, s.t AS text, likes, reposts, replies, vibe_score,
+       CASE WHEN least(coalesce(likes, 0), coalesce(reposts, 0), coalesce(replies, 0)) < 0 THEN 'Negative/Low Engagement'
+            WHEN vibe_score > 7 THEN 'Hype/Positive Impact' WHEN vibe_score > 5 THEN 'Engaging/Neutral'
+            WHEN vibe_score > 3 THEN 'Controversial/Mixed' ELSE 'Negative/Low Engagement' END AS vibe_label,
+       likes IS DISTINCT FROM s.l OR reposts IS DISTINCT FROM s.rp OR replies IS DISTINCT FROM s.re AS changed
+FROM v"""

@@ -303,3 +303,23 @@ SELECT * FROM ranked WHERE rank <= 10"""
 TRANSFER_INGEST_SQL = PREPARED_TRANSFERS_SQL + """
 SELECT tx_hash, ts, chain, token, src, dst, amount, coalesce(approvals.suspicious, false) AS suspicious, source
 FROM prepared"""
+
+GAS_COST_DAILY_SQL = """
+WITH one AS (
+  SELECT * FROM (SELECT *, row_number() OVER (
+      PARTITION BY tx_hash, CASE WHEN tx_hash IS NULL THEN (chain, token, src, dst, ts, amount_raw, amount) END
+      ORDER BY fetched_at, source, src, dst, amount_raw, amount, gas_used) AS rn FROM transfers)
+  WHERE rn = 1 AND chain = 'ethereum'),
+bodies AS (SELECT DISTINCT ON (seq) seq, body FROM payloads WHERE source = 'gas_history' AND json_valid(body)),
+entries AS (
+  SELECT seq, pos, TRY_CAST(json_extract_string(body, '$.result[' || pos || '].unixTimeStamp') AS DOUBLE) AS unix_s,
+         TRY_CAST(json_extract_string(body, '$.result[' || pos || '].gasPrice') AS DOUBLE) AS price
+  FROM (SELECT *, unnest(range(CAST(coalesce(json_array_length(body, '$.result'), 0) AS BIGINT))) AS pos FROM bodies)),
+prices AS (
+  SELECT make_timestamp(CAST(unix_s * 1000000 AS BIGINT)) AS ts, arg_min(price, (seq, pos)) AS price
+  FROM entries WHERE unix_s IS NOT NULL AND price IS NOT NULL GROUP BY ALL),
+daily AS (
+  SELECT CAST(one.ts AS DATE) AS day, count(*) AS transfers, count(DISTINCT src) AS senders, avg(price) / 1e9 AS mean_gas,
+         sum(gas_used * price / 1e18) AS fees
+  FROM one ASOF LEFT JOIN prices ON one.ts >= prices.ts GROUP BY ALL)
+SELECT *, (SELECT corr(senders, mean_gas) FROM daily WHERE mean_gas IS NOT NULL) AS correlation FROM daily"""
