@@ -3,8 +3,8 @@
 Each series keeps a small state (last sequence number and bar time, the last
 59 closes and 19 volumes) in Spark's state store, so memory per series is
 constant however long the feed runs.  A delivery whose time is not after the
-series' last bar is late: it gets a row with ``late`` true and no features,
-and the batch job repairs such bars.
+series' last bar, or that arrives after a later delivery, is late: it gets a
+row with ``late`` true and no features, and the batch job repairs such bars.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..operators.bars import keep_one
 from .common import job_folders, run_available, table_stream
 
 BARS_SCHEMA = ("symbol string, ts timestamp, resolution string, source string, open double, high double, low double, "
@@ -38,9 +39,8 @@ def advance(rows: pd.DataFrame, state: tuple, vol_n: int = 60, z_n: int = 20, z:
     rows = rows.drop_duplicates("seq").sort_values("seq", kind="stable")
     for r in rows.itertuples(index=False):
         seq = int(r.seq)
-        if max_seq is not None and seq <= max_seq:
-            continue
-        max_seq = seq
+        overtaken = max_seq is not None and seq <= max_seq
+        max_seq = max_seq if overtaken else seq
         ts_us = int(pd.Timestamp(r.ts).value // 1000)
         base = {"seq": seq, "symbol": r.symbol, "resolution": r.resolution, "source": r.source, "ts": r.ts,
                 "late": False, "volatility_60": None, "momentum": None, "volume_z": None, "event_flag": None}
@@ -48,7 +48,7 @@ def advance(rows: pd.DataFrame, state: tuple, vol_n: int = 60, z_n: int = 20, z:
         if close is None:
             out.append(base)
             continue
-        if max_ts is not None and ts_us <= max_ts:
+        if overtaken or max_ts is not None and ts_us <= max_ts:
             base["late"] = True
             out.append(base)
             continue
@@ -87,8 +87,9 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
 def live_bar_features(spark: SparkSession, base: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
     """Stream ``bars`` through per-series state and append one feature row per delivery to a features table.
 
-    Returns the features table.  Rerun on the same ``folder``, the job
-    resumes from its checkpoint; the file sink commits each batch exactly once.
+    Returns one row per ``seq`` of the features table: of a delivery landed
+    again in a later batch, the first row.  Rerun on the same ``folder``, the
+    job resumes from its checkpoint; the file sink commits each batch once.
     """
     root = job_folders(spark, "live_bar_features", folder)
     stream = table_stream(spark, base, "bars", BARS_SCHEMA, max_files)
@@ -96,4 +97,5 @@ def live_bar_features(spark: SparkSession, base: str, folder: str | None = None,
         _update, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
     run_available(feats.writeStream.format("parquet").option("path", f"{root}/features")
                   .option("checkpointLocation", f"{root}/checkpoint").outputMode("append"))
-    return spark.read.schema(OUT_SCHEMA).parquet(f"{root}/features")
+    feats = spark.read.schema(OUT_SCHEMA).parquet(f"{root}/features")
+    return keep_one(feats, ["seq"], ["late", "ts"], "min").select(*feats.columns)

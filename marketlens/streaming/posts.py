@@ -19,7 +19,11 @@ STORE_SCHEMA = ("source string, id string, username string, channel string, crea
 
 
 def merge_batch(batch: DataFrame, batch_id: int, store: str, rejects: str) -> None:
-    """Merge one micro-batch: NULL ids to rejects, new keys (first arrival) to the store.
+    """Merge one micro-batch: NULL ids to rejects, first arrivals to the store.
+
+    A post is stored when its key is new or its ``seq`` is below the stored
+    one's, as happens when files come out of order; ``first_arrivals`` then
+    picks the lowest.
 
     Each batch writes its own ``batch_id=N`` folders in overwrite mode and
     compares only against earlier batches, so a replayed batch rewrites
@@ -28,8 +32,15 @@ def merge_batch(batch: DataFrame, batch_id: int, store: str, rejects: str) -> No
     spark = batch.sparkSession
     batch.where(F.col("id").isNull()).write.mode("overwrite").parquet(f"{rejects}/batch_id={batch_id}")
     first = keep_one(batch.where(F.col("id").isNotNull()), ["source", "id"], "seq", "min").select(*STORE_COLUMNS)
-    earlier = read_or_empty(spark, store, STORE_SCHEMA).where(F.col("batch_id") < batch_id).select("source", "id")
-    first.join(earlier, ["source", "id"], "left_anti").write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+    earlier = read_or_empty(spark, store, STORE_SCHEMA).where(F.col("batch_id") < batch_id)
+    earlier = earlier.groupBy("source", "id").agg(F.min("seq").alias("_stored"))
+    new = first.join(earlier, ["source", "id"], "left").where(F.col("_stored").isNull() | (F.col("seq") < F.col("_stored")))
+    new.select(*STORE_COLUMNS).write.mode("overwrite").parquet(f"{store}/batch_id={batch_id}")
+
+
+def first_arrivals(spark: SparkSession, store: str) -> DataFrame:
+    """The stored posts: per key the row with the lowest ``seq``, whatever the order of the batches."""
+    return keep_one(read_or_empty(spark, store, STORE_SCHEMA), ["source", "id"], "seq", "min").select(*STORE_COLUMNS)
 
 
 def stream_post_ingest(spark: SparkSession, base: str, folder: str | None = None, max_files: int | None = None) -> DataFrame:
@@ -43,4 +54,4 @@ def stream_post_ingest(spark: SparkSession, base: str, folder: str | None = None
     stream = table_stream(spark, base, "posts", POSTS_SCHEMA, max_files)
     run_available(stream.writeStream.option("checkpointLocation", f"{root}/checkpoint")
                   .foreachBatch(lambda df, bid: merge_batch(df, bid, store, rejects)))
-    return read_or_empty(spark, store, STORE_SCHEMA).select(*STORE_COLUMNS)
+    return first_arrivals(spark, store)

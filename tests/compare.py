@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["bars", "posts", "transfers", "payloads", "indicators", "news", "option_quotes", "order_books", "holdings",
+TABLES = ["bars", "posts", "transfers", "payloads", "feed_payloads", "indicators", "news", "option_quotes", "order_books", "holdings",
           "api_calls", "reviews"]
 
 
