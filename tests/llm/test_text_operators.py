@@ -52,6 +52,38 @@ def test_near_duplicates_equal_brute_force(documents):
     assert group[2] == 0 and group[8] == 7 and group[13] == 10
 
 
+def test_copies_that_are_only_near_their_original(spark):
+    """A hundred copies, each close to the original and most of them not to each other, and a chain in which each text is close to its neighbours only."""
+    draw, base = random.Random(4), prose(60, 1000).split()
+    texts = [" ".join(base)]
+    for i in range(100):
+        edits = set(draw.sample(range(1000), 20))
+        texts.append(" ".join(f"edit{i}" if at in edits else word for at, word in enumerate(base)))
+    chain = prose(61, 1200).split()
+    texts += [" ".join(chain[at : at + 600]) for at in range(0, 601, 60)]
+    sets = [set(near_dedup.shingles(text.encode()).tolist()) for text in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b]):
+                group = [min(group[a], group[b]) if g in (group[a], group[b]) else g for g in group]
+    found = near_dedup.near_duplicates(spark.createDataFrame([*enumerate(texts)], "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(group))
+    assert group.count(0) > 90 and group.count(101) == 11
+
+
+def test_all_members_of_a_bucket_are_compared(monkeypatch, spark):
+    """Two pairs of near texts share a bucket with a hub that is near none of them."""
+    sets = {1: range(0, 100), 2: range(1000, 1100), 3: range(1005, 1105), 4: range(2000, 2100), 5: range(2005, 2105)}
+    members = spark.createDataFrame([(7, node, 100, 1, 100) for node in sets], "bucket bigint, node bigint, n_shingles bigint, hub bigint, hub_shingles bigint")
+    groups = spark.createDataFrame([], "node bigint, root bigint")
+    shingled = spark.createDataFrame([(node, list(s)) for node, s in sets.items()], "node bigint, set array<bigint>")
+    for rows in (2000, 1):
+        monkeypatch.setattr(near_dedup, "PART_ROWS", rows)
+        found = near_dedup.remaining_links(members, groups, shingled, 75).collect()
+        assert {frozenset(r) for r in found} == {frozenset((2, 3)), frozenset((4, 5))}
+
+
 def test_components_of_a_long_path(spark):
     order = random.Random(5).sample(range(200), 200)
     links = spark.createDataFrame([*zip(order, order[1:]), (900, 901), (901, 900), (7, 7)], "a bigint, b bigint")
