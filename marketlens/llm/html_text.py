@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.tables import write_version
+from .near_dedup import linked_roots
 
 MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"[^"]*"|'[^']*')*+)>|<[a-zA-Z/!?][^>]*>""", re.S)
 HINTS = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -30,7 +31,12 @@ BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcru
 
 
 def page_blocks(source: str | None) -> list[str]:
-    """The blocks of a page's article in order; of the whole body where no article or main element has text.
+    """The blocks of a page's article in order; of the whole body where no article or main element has text."""
+    return marked_blocks(source)[1]
+
+
+def marked_blocks(source: str | None) -> tuple[bool, list[str]]:
+    """Whether an article or main element has text, and the blocks of ``page_blocks``.
 
     Markup, scripts, menus, adverts, forms, notices and comments are left out,
     references decoded and white space reduced to single spaces.
@@ -81,7 +87,7 @@ def page_blocks(source: str | None) -> list[str]:
                 skipped, depth = tag, 1
     close()
     inside = [block for is_main, block in blocks if is_main]
-    return inside or [block for _, block in blocks]
+    return bool(inside), inside or [block for _, block in blocks]
 
 
 def suffix_ranks(ids: np.ndarray, depth: int) -> np.ndarray:
@@ -99,11 +105,12 @@ def suffix_ranks(ids: np.ndarray, depth: int) -> np.ndarray:
     return ranks
 
 
-def repeated_blocks(pages: list[list[str]], share: float, min_pages: int, run: int = 8) -> list[list[bool]]:
+def repeated_blocks(pages: list[list[str]], share: float, min_pages: int, run: int = 8, alike: int = 75) -> list[list[bool]]:
     """For each page's blocks, whether runs of ``run`` words found on many distinct pages cover all their words.
 
-    Many is over ``share`` of the pages and ``min_pages`` or more.  Pages equal in
-    all blocks count once, so a mirrored page is not its own boilerplate.
+    Many is over ``share`` of the pages and ``min_pages`` or more.  Pages that have
+    ``alike`` percent of their runs in common count once, so a mirrored or revised
+    page is not its own boilerplate.
     """
     blocks = [block for page in pages for block in page]
     if len(pages) < min_pages or not blocks:
@@ -114,8 +121,13 @@ def repeated_blocks(pages: list[list[str]], share: float, min_pages: int, run: i
     same: dict[tuple[str, ...], int] = {}
     page_of = np.repeat([same.setdefault(tuple(page), len(same)) for page in pages for _ in page], [len(w) + 1 for w in words])
     ranks = suffix_ranks(ids, run)
-    seen_on = np.bincount(np.unique(ranks * len(same) + page_of) // len(same), minlength=ranks.max() + 1)
-    common = (seen_on[ranks] >= max(min_pages, share * len(same))) & (ids > 0)
+    held, runs = np.divmod(np.unique((page_of * (ranks.max() + 1) + ranks)[ids > 0]), ranks.max() + 1)
+    group = np.arange(len(same))
+    joined = linked_roots(group, np.split(runs, np.searchsorted(held, group[1:])), alike)
+    group[joined[:, 0]] = joined[:, 1]
+    distinct = len(np.unique(group))
+    seen_on = np.bincount(np.unique(ranks * len(same) + group[page_of]) // len(same), minlength=ranks.max() + 1)
+    common = (seen_on[ranks] >= max(min_pages, share * distinct)) & (ids > 0)
     sizes = np.array([len(w) for w in words])
     stops = np.cumsum(sizes + 1)
     starts = np.flatnonzero(common)
@@ -129,23 +141,26 @@ def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", s
     """One row per page: page_id, url, text (blocks joined by blank lines, empty if none) and n_chars.
 
     Blocks repeated over more than ``share`` of a host's distinct pages are
-    boilerplate that the markup did not tell.  A host's pages are dealt at random
+    boilerplate that the markup did not tell; what the markup places in an article
+    or main element always stays.  A host's pages are dealt at random
     over shards of about ``shard_pages``, each with its own suffix array, so a
     large host is spread over many tasks.  Pages without a URL form one host.
     """
 
-    @F.pandas_udf("array<string>")
-    def blocks(sources: pd.Series) -> pd.Series:
-        return pd.Series([page_blocks(s) for s in sources], dtype=object)
+    @F.pandas_udf("marked boolean, blocks array<string>")
+    def blocks(sources: pd.Series) -> pd.DataFrame:
+        found = [marked_blocks(s) for s in sources]
+        return pd.DataFrame({"marked": [marked for marked, _ in found], "blocks": [page for _, page in found]})
 
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     named = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), host.alias("host"), F.col(source).alias("source"))
     shards = write_version(named.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards")), "host_shards")
-    dealt = named.join(shards, "host").select("page_id", "url", "host", F.pmod(F.xxhash64("page_id", "url"), "shards").alias("shard"), blocks("source").alias("blocks"))
+    dealt = named.join(shards, "host").select("page_id", "url", "host", F.pmod(F.xxhash64("page_id", "url"), "shards").alias("shard"), blocks("source").alias("found")).select("*", "found.*").drop("found")
 
     def unique_text(rows: pa.Table) -> pa.Table:
         found = rows["blocks"].to_pylist()
-        texts = ["\n\n".join(b for b, drop in zip(page, drops) if not drop) for page, drops in zip(found, repeated_blocks(found, share, min_pages))]
+        repeated = zip(rows["marked"].to_pylist(), found, repeated_blocks(found, share, min_pages))
+        texts = ["\n\n".join(b for b, drop in zip(page, drops) if marked or not drop) for marked, page, drops in repeated]
         return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string())).append_column("n_chars", pa.array([len(t) for t in texts], pa.int64()))
 
     types = dict(named.dtypes)

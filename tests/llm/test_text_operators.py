@@ -216,6 +216,20 @@ def test_host_boilerplate_is_removed_and_unique_text_kept(spark):
     assert all(found[100 + i].text == prose(50, 20) for i in range(8))
 
 
+def test_revised_pages_keep_their_text():
+    """Six revisions of one text on a host with six other pages, and a notice that all pages share."""
+    text, notice = [prose(70 + k, 60) for k in range(5)], "Join our weekly letter today"
+    pages = [[*text[:4], text[4] + f" revision {i}", notice] for i in range(6)] + [[prose(80 + i, 60), notice] for i in range(6)]
+    assert html_text.repeated_blocks(pages, 0.5, 5) == [[False] * (len(page) - 1) + [True] for page in pages]
+
+
+def test_marked_article_text_always_stays(spark):
+    shared = prose(90, 30)
+    pages = [(i, f"https://a.example/{i}", f"<{tag}><p>{shared}</p><p>{prose(i, 60)}</p></{tag}>") for i in range(12) for tag in ["article" if i % 2 else "div"]]
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == {i: f"{shared}\n\n{prose(i, 60)}" if i % 2 else prose(i, 60) for i in range(12)}
+
+
 def test_boilerplate_lines(spark):
     rows = [(i, f"{prose(i, 5)}\n  Read more \n\nend {i}", "en", "a" if i < 10 else None, 0.1, "n") for i in range(20)]
     rows += [(50 + i, "copied\npage", "en", "c", 0.1, "n") for i in range(9)] + [(90, None, "en", "a", None, None), (91, "", "en", None, None, None), (None, "Read more", None, "a", None, None)]
