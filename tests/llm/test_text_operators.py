@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from marketlens.llm import decontaminate, html_text, line_dedup, near_dedup, outliers, packing, quality, token_output, toxicity, warc
+from marketlens.llm import decontaminate, html_text, line_dedup, near_dedup, outliers, packing, quality, token_output, tokens, toxicity, warc
 from marketlens.llm.components import connected_components
 from marketlens.llm.tokens import vocabulary_path
 
@@ -275,3 +275,12 @@ def test_empty_tables(spark, tmp_path):
                   none.select(decontaminate.find_matches(none, none.withColumn("item_id", F.col("doc_id"))))):
         assert frame.collect() == []
     assert [r.words for r in full.select(decontaminate.find_matches(full, none.withColumn("item_id", F.col("doc_id"))).alias("f")).select("f.words").collect()] == [2]
+
+
+def test_token_ids_stay_the_same_when_words_are_forgotten():
+    texts = [prose(70 + i, 200) + " it's a_b,don't 12ab." for i in range(20)] + [None, "", "ΣΑΣ <|x", prose(70, 200)]
+    encoder = tokens.WordEncoder(vocabulary_path(), remembered=50)
+    expected = [encoder.exact(text) if text else b"" for text in texts]
+    assert encoder.encode(texts) == expected
+    assert [encoder.encode([text])[0] for text in texts] == expected
+    assert len(encoder.newer) < 1000 and len(encoder.older) < 1000
