@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..session import run_folder
 from ..sources.tables import read_table, write_version
-from . import decontaminate, html_text, line_dedup, near_dedup, outliers, packing, quality, token_output, toxicity, warc
+from . import collocations, decontaminate, html_text, languages, line_dedup, near_dedup, outliers, packing, quality, token_output, toxicity, warc
 from .tokens import vocabulary_path
 
 #: Labelled texts that the toxicity model learns from, at most about so many.
@@ -88,3 +88,16 @@ def benchmark_overlap(spark: SparkSession, base: str) -> DataFrame:
 def page_texts(spark: SparkSession, base: str) -> DataFrame:
     """The main text of every page."""
     return html_text.extract_text(read_table(spark, base, "pages", ["page_id", "url", "html"]))
+
+
+def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's language; fold 0 of 5 is held out of the fit."""
+    documents = read_table(spark, base, "documents", ["doc_id", "text", "lang"])
+    held_out = fold(F.col("doc_id"), 5) == 0
+    model = languages.fit(documents.where(~held_out))
+    return documents.select("doc_id", held_out.alias("held_out"), languages.language_column(model, F.col("text")).alias("p")).select("doc_id", "held_out", "p.*")
+
+
+def common_phrases(spark: SparkSession, base: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two or three words."""
+    return collocations.mine_phrases(read_table(spark, base, "documents", ["doc_id", "text", "lang"]))
