@@ -26,7 +26,7 @@ PIECES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!
 VALUES = np.frombuffer(shake_256(b"phrase fingerprints").digest(2 * 256 * 8), np.uint64).reshape(2, 256)
 BASES = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)
 #: Bytes of text hashed at once, and phrases counted in a task before they are passed on.
-BUFFER_BYTES, HELD_PHRASES = 1 << 20, 4_000_000
+BUFFER_BYTES, HELD_PHRASES = 1 << 20, 1_500_000
 #: Size of the filter of frequent phrases: 2**26 bits, 8 MB.
 FILTER_BITS = 26
 
