@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..functions.text import strip_ws, vibe_label, vibe_score
 from ..functions.times import epoch_millis, epoch_seconds, event_time, iso_time
 from ..operators.bars import keep_one
-from ..operators.merge import merge_keep_first
+from ..operators.merge import merge_keep_first, merge_keep_last
 from ..operators.sentiment import classify, lexicon_model
 from ..session import run_folder
 from ..sources import payloads as pl
@@ -133,7 +133,7 @@ def option_chain_ingest(spark: SparkSession, base: str) -> DataFrame:
     new = add_to_table(option_rows(payloads(spark, base)), base, "option_quotes", "option_chains", ["seq"])
     new = new.select(*cols, F.lit(1).alias("_src"), "seq", "pos")
     stored = read_table(spark, base, "option_quotes").select(*cols, F.lit(0).alias("_src"), "seq", F.lit(0).alias("pos"))
-    return keep_one(new.unionByName(stored), key, ["_src", "seq", "pos"], "max").select(*cols)
+    return merge_keep_last(stored, new, key, ["_src", "seq", "pos"]).select(*cols)
 
 
 # -- posts ----------------------------------------------------------------------
@@ -354,19 +354,18 @@ def fundamentals_unpivot(spark: SparkSession, base: str) -> DataFrame:
 def numeric_fields(spark: SparkSession, base: str) -> DataFrame:
     """Each top-level numeric field of a response object as an ``{entity}_{key}`` indicator row.
 
-    Numbers and booleans (as 0 or 1) count; numeric text does not.  Bodies
-    are parsed as variants, so any open object works without a schema.
+    Numbers and booleans (as 0 or 1) count; numeric text does not.  Values
+    are parsed as variants, so any open object works without a schema.  Of a
+    repeated key the last value counts; a body with a repeated key inside a
+    nested object is skipped.
     """
-    p = pl.unique_payloads(payloads(spark, base)).where(pl.is_valid_json(F.col("body")))
-    v = p.select("entity", "source", "fetched_at", "seq", F.parse_json("body").alias("v")).where(
-        F.schema_of_variant("v").startswith("OBJECT"))
-    v.createOrReplaceTempView("_numeric_field_bodies")
-    fields = spark.sql(
-        "SELECT b.entity, b.source, b.fetched_at, b.seq, f.key, f.value, schema_of_variant(f.value) AS kind "
-        "FROM _numeric_field_bodies b, LATERAL variant_explode(b.v) AS f")
+    p = pl.unique_payloads(payloads(spark, base)).where(F.json_object_keys("body").isNotNull())
+    entries = p.select("entity", "source", "fetched_at", "seq", F.posexplode(F.from_json("body", "map<string, variant>")).alias("pos", "key", "value"))
+    fields = entries.select("*", F.schema_of_variant("value").alias("kind"), F.try_variant_get("value", "$", "double").alias("number"),
+                            F.try_variant_get("value", "$", "boolean").cast("double").alias("truth")).drop("value")
+    fields = keep_one(fields, ["seq", "key"], "pos", "max")
     numeric = fields.where(F.col("kind").isin("BIGINT", "DOUBLE", "FLOAT", "BOOLEAN") | F.col("kind").startswith("DECIMAL"))
-    value = F.when(F.col("kind") == "BOOLEAN", F.expr("cast(variant_get(value, '$', 'boolean') as double)")) \
-        .otherwise(F.expr("variant_get(value, '$', 'double')"))
+    value = F.when(F.col("kind") == "BOOLEAN", F.col("truth")).otherwise(F.col("number"))
     return numeric.select(F.concat_ws("_", "entity", "key").alias("series"), F.lit("global").alias("entity"),
                           F.col("fetched_at").alias("ts"), "source", value.alias("value"), "seq")
 

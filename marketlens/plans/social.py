@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from ..functions import text as tx
 from ..operators.bars import keep_one
+from ..operators.merge import update_by_key
 from ..operators.sentiment import classify, lexicon_model
 from ..session import run_folder
 from ..sources.tables import read_table, write_version
@@ -141,7 +142,7 @@ def apply_reviews(spark: SparkSession, base: str) -> DataFrame:
 
 def with_approval(posts: DataFrame, decisions: DataFrame) -> DataFrame:
     """All rows of ``posts`` with the approval flag of their id's decision; false where there is none."""
-    return posts.join(decisions, "id", "left").select(*posts.columns, F.coalesce("approved", F.lit(False)).alias("approved"))
+    return update_by_key(posts, decisions, ["id"], ["approved"]).withColumn("approved", F.coalesce("approved", F.lit(False)))
 
 
 def archive_restore(spark: SparkSession, base: str) -> DataFrame:

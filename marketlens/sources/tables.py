@@ -2,38 +2,55 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import run_folder
+from ..session import run_folder, storage_root
+
+READ_SETTING = "marketlens.tables"
+
+
+def landed_table(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """Lazy scan of table ``name`` as it was landed, ``{base}/{name}.parquet``."""
+    return spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
 
 
 def read_table(spark: SparkSession, base: str, name: str, columns: list[str] | None = None) -> DataFrame:
-    """Lazy scan of table ``name`` stored as ``{base}/{name}.parquet``.
+    """Lazy scan of table ``name`` of the tables in ``base``, which every job reads through.
 
-    Later ``select``/``where`` calls are pruned and pushed into the Parquet
-    reader by the optimizer; ``columns`` narrows the scan explicitly.
+    A session that sets ``marketlens.tables`` to ``current`` reads the current
+    version of each table that has one (see ``sources.store``); otherwise, and for
+    tables without one, the landed table is read.  Later ``select``/``where`` calls
+    are pruned and pushed into the Parquet reader by the optimizer; ``columns``
+    narrows the scan explicitly.
     """
-    df = spark.read.parquet(f"{base.rstrip('/')}/{name}.parquet")
+    versions = []
+    if spark.conf.get(READ_SETTING, "landed") == "current":
+        versions = matching_paths(spark, f"{table_folder(spark, base, name, 'versions')}/*/_SUCCESS")
+    if versions:
+        df = spark.read.parquet(max(path.removesuffix("/_SUCCESS") for path in versions))
+    else:
+        df = landed_table(spark, base, name)
     return df.select(*columns) if columns else df
 
 
-def scan_table(spark: SparkSession, base: str, name: str, columns=None, where=None, limit: int | None = None) -> DataFrame:
-    """Projected, filtered scan: the filter reaches the Parquet reader as a pushed predicate."""
-    df = read_table(spark, base, name)
-    if where is not None:
-        df = df.where(where)
-    if columns:
-        df = df.select(*columns)
-    if limit is not None:
-        df = df.limit(limit)
-    return df
+def table_folder(spark: SparkSession, base: str, table: str, kind: str) -> str:
+    """Folder for what jobs derive from ``table`` of the landed tables in ``base``."""
+    scope = hashlib.sha1(base.rstrip("/").encode()).hexdigest()[:16]
+    return f"{storage_root(spark)}/marketlens/{kind}/{scope}/{table}"
 
 
-def path_matches(spark: SparkSession, path: str) -> bool:
-    """True when a file or folder exists at ``path``, which may hold wildcards, in any store Spark can read."""
+def matching_paths(spark: SparkSession, path: str) -> list[str]:
+    """Files and folders that match ``path``, which may hold wildcards, in any store Spark can read."""
     place = spark._jvm.org.apache.hadoop.fs.Path(path)
     found = place.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).globStatus(place)
-    return found is not None and len(found) > 0
+    return sorted(status.getPath().toString() for status in found or [])
+
+
+def path_matches(spark: SparkSession, path: str) -> bool:
+    """True when a file or folder matches ``path``."""
+    return len(matching_paths(spark, path)) > 0
 
 
 def write_version(df: DataFrame, job: str, partition_by: list[str] | None = None) -> DataFrame:
