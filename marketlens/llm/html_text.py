@@ -18,38 +18,52 @@ MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>"']++|"
 HINTS = re.compile(r"""(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 HIDDEN = re.compile(r"""(?:^|\s)hidden(?:\s|=|/|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.I)
 #: Elements whose content is code or data up to their own end tag.
-RAW = {"script", "style", "textarea", "title", "noscript", "template", "svg", "iframe", "math", "object"}
+RAW = {"script", "style", "textarea", "title", "noscript", "template", "svg", "iframe", "object", "annotation", "annotation-xml"}
 #: Elements that never hold an article's text.
 OUTSIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "menu", "dialog", "header"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 INLINE = {"a", "abbr", "b", "bdi", "bdo", "big", "br", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins", "kbd", "label", "mark", "q", "s", "samp",
-          "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr"}
-#: Words of class, id or role that name something beside the article.
+          "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
+          "math", "mfrac", "mi", "mn", "mo", "mover", "mroot", "mrow", "ms", "msqrt", "msub", "msubsup", "msup", "mtable", "mtd", "mtext", "mtr", "munder", "munderover", "semantics"}
+#: Words that name something beside the article.
 BESIDE = {"ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments", "complementary", "consent", "contentinfo", "cookie",
           "cookies", "disqus", "footer", "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "popup", "promo", "related", "replies", "search", "share",
           "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe", "widget"}
+#: Words that may go with them in a name.
+PLACES = {"area", "articles", "bar", "block", "bottom", "box", "buttons", "container", "content", "form", "inner", "item", "items", "left", "links", "list", "main", "outer", "posts", "right",
+          "section", "site", "stories", "thread", "top", "wrapper"}
 
 
-def page_blocks(source: str | None) -> list[str]:
-    """The blocks of a page's article in order; of the whole body where no article or main element has text."""
-    return marked_blocks(source)[1]
+def is_beside(attributes: str) -> bool:
+    """Whether a class, id or role says that an element is beside the article.
+
+    All words of the name must say so: ``cookie-notice`` does, ``has-sidebar`` and ``related-work`` don't.
+    """
+    for value in HINTS.findall(attributes):
+        for name in value.strip("\"'").lower().split():
+            words = set(re.split(r"[^a-z]+", name)) - {""}
+            if words & BESIDE and words <= BESIDE | PLACES:
+                return True
+    return False
 
 
-def marked_blocks(source: str | None) -> tuple[bool, list[str]]:
-    """Whether an article or main element has text, and the blocks of ``page_blocks``.
+def page_blocks(source: str | None) -> list[str]:
+    """The blocks of a page's article in order; of the whole body where no article or main element has text.
 
     Markup, scripts, menus, adverts, forms, notices and comments are left out,
-    references decoded and white space reduced to single spaces.
+    references decoded and white space reduced to single spaces.  A name alone never
+    drops a page's only article.
     """
     source = source or ""
-    blocks: list[tuple[bool, str]] = []
+    #: Texts of articles, of articles within something named as beside one, and of the rest.
+    blocks: tuple[list[str], list[str], list[str]] = ([], [], [])
     text: list[str] = []
-    skipped, depth, main = "", 0, 0
+    skipped, depth, main, by_name, doubtful = "", 0, 0, False, False
 
     def close() -> None:
         if text:
             if block := " ".join("".join(text).split()):
-                blocks.append((main > 0, block))
+                blocks[doubtful if main else 2].append(block)
             text.clear()
 
     at = 0
@@ -64,6 +78,8 @@ def marked_blocks(source: str | None) -> tuple[bool, list[str]]:
         if not tag:
             continue
         opens, attributes = not found[1], found[3]
+        if skipped and by_name and opens and not main and tag in ("article", "main"):
+            skipped, doubtful = "", True
         if skipped:
             if tag == skipped:
                 depth += 1 if opens else -1
@@ -79,15 +95,19 @@ def marked_blocks(source: str | None) -> tuple[bool, list[str]]:
                 text.append(" ")
         else:
             close()
-        if tag in ("article", "main"):
-            main = main + 1 if opens else max(0, main - 1)
-        elif opens and tag not in VOID and tag not in ("html", "body"):
-            named = {w for value in HINTS.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())} if attributes else ()
-            if tag in OUTSIDE and not (tag == "header" and main) or not BESIDE.isdisjoint(named) or attributes and HIDDEN.search(attributes):
+        article = tag in ("article", "main")
+        if opens and attributes and tag not in VOID and tag not in ("html", "body"):
+            by_name = is_beside(attributes) and not (article and not main)
+            if by_name or HIDDEN.search(attributes):
                 skipped, depth = tag, 1
+                continue
+        if article:
+            main = main + 1 if opens else max(0, main - 1)
+            doubtful = doubtful and main > 0
+        elif opens and tag in OUTSIDE and not (tag == "header" and main):
+            skipped, depth, by_name = tag, 1, False
     close()
-    inside = [block for is_main, block in blocks if is_main]
-    return bool(inside), inside or [block for _, block in blocks]
+    return blocks[0] or blocks[1] or blocks[2]
 
 
 def suffix_ranks(ids: np.ndarray, depth: int) -> np.ndarray:
@@ -105,15 +125,21 @@ def suffix_ranks(ids: np.ndarray, depth: int) -> np.ndarray:
     return ranks
 
 
-def repeated_blocks(pages: list[list[str]], share: float, min_pages: int, run: int = 8, alike: int = 75) -> list[list[bool]]:
+def surely_over(found: np.ndarray, of: int, share: float, z: float = 1.96) -> np.ndarray:
+    """Whether ``found`` out of ``of`` shows a true share over ``share``: by the lower end of Wilson's interval."""
+    p = found / of
+    return (p + z * z / (2 * of) - z * np.sqrt(p * (1 - p) / of + z * z / (4 * of * of))) / (1 + z * z / of) > share
+
+
+def repeated_blocks(pages: list[list[str]], share: float, run: int = 8, alike: int = 75) -> list[list[bool]]:
     """For each page's blocks, whether runs of ``run`` words found on many distinct pages cover all their words.
 
-    Many is over ``share`` of the pages and ``min_pages`` or more.  Pages that have
-    ``alike`` percent of their runs in common count once, so a mirrored or revised
-    page is not its own boilerplate.
+    Many is surely over ``share`` of the pages, however few there are.  Pages that
+    have ``alike`` percent of their runs in common count once, so a mirrored or
+    revised page is not its own boilerplate.
     """
     blocks = [block for page in pages for block in page]
-    if len(pages) < min_pages or not blocks:
+    if not blocks:
         return [[False] * len(page) for page in pages]
     words = [block.split() for block in blocks]
     number: dict[str, int] = {}
@@ -127,7 +153,7 @@ def repeated_blocks(pages: list[list[str]], share: float, min_pages: int, run: i
     group[joined[:, 0]] = joined[:, 1]
     distinct = len(np.unique(group))
     seen_on = np.bincount(np.unique(ranks * len(same) + group[page_of]) // len(same), minlength=ranks.max() + 1)
-    common = (seen_on[ranks] >= max(min_pages, share * distinct)) & (ids > 0)
+    common = surely_over(seen_on, distinct, share)[ranks] & (ids > 0)
     sizes = np.array([len(w) for w in words])
     stops = np.cumsum(sizes + 1)
     starts = np.flatnonzero(common)
@@ -137,30 +163,28 @@ def repeated_blocks(pages: list[list[str]], share: float, min_pages: int, run: i
     return [[next(whole) for _ in page] for page in pages]
 
 
-def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", source: str = "html", share: float = 0.5, min_pages: int = 5, shard_pages: int = 1000) -> DataFrame:
+def extract_text(pages: DataFrame, page_id: str = "page_id", url: str = "url", source: str = "html", share: float = 0.5, shard_pages: int = 1000) -> DataFrame:
     """One row per page: page_id, url, text (blocks joined by blank lines, empty if none) and n_chars.
 
     Blocks repeated over more than ``share`` of a host's distinct pages are
-    boilerplate that the markup did not tell; what the markup places in an article
-    or main element always stays.  A host's pages are dealt at random
-    over shards of about ``shard_pages``, each with its own suffix array, so a
-    large host is spread over many tasks.  Pages without a URL form one host.
+    boilerplate that the markup did not tell, inside articles as well.  A host's
+    pages are dealt at random over shards of about ``shard_pages``, each with its
+    own suffix array, so a large host is spread over many tasks.  Pages without a
+    URL form one host; missing pages have no text, and repeated rows all stay.
     """
 
-    @F.pandas_udf("marked boolean, blocks array<string>")
-    def blocks(sources: pd.Series) -> pd.DataFrame:
-        found = [marked_blocks(s) for s in sources]
-        return pd.DataFrame({"marked": [marked for marked, _ in found], "blocks": [page for _, page in found]})
+    @F.pandas_udf("array<string>")
+    def blocks(sources: pd.Series) -> pd.Series:
+        return pd.Series([page_blocks(s) for s in sources], dtype=object)
 
     host = F.coalesce(F.lower(F.regexp_extract(F.col(url), r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]*)", 1)), F.lit(""))
     named = pages.select(F.col(page_id).alias("page_id"), F.col(url).alias("url"), host.alias("host"), F.col(source).alias("source"))
     shards = write_version(named.groupBy("host").agg(F.ceil(F.count("*") / shard_pages).alias("shards")), "host_shards")
-    dealt = named.join(shards, "host").select("page_id", "url", "host", F.pmod(F.xxhash64("page_id", "url"), "shards").alias("shard"), blocks("source").alias("found")).select("*", "found.*").drop("found")
+    dealt = named.join(shards, "host").select("page_id", "url", "host", F.pmod(F.xxhash64("page_id", "url"), "shards").alias("shard"), blocks("source").alias("blocks"))
 
     def unique_text(rows: pa.Table) -> pa.Table:
         found = rows["blocks"].to_pylist()
-        repeated = zip(rows["marked"].to_pylist(), found, repeated_blocks(found, share, min_pages))
-        texts = ["\n\n".join(b for b, drop in zip(page, drops) if marked or not drop) for marked, page, drops in repeated]
+        texts = ["\n\n".join(b for b, drop in zip(page, drops) if not drop) for page, drops in zip(found, repeated_blocks(found, share))]
         return rows.select(["page_id", "url"]).append_column("text", pa.array(texts, pa.string())).append_column("n_chars", pa.array([len(t) for t in texts], pa.int64()))
 
     types = dict(named.dtypes)

@@ -220,14 +220,33 @@ def test_revised_pages_keep_their_text():
     """Six revisions of one text on a host with six other pages, and a notice that all pages share."""
     text, notice = [prose(70 + k, 60) for k in range(5)], "Join our weekly letter today"
     pages = [[*text[:4], text[4] + f" revision {i}", notice] for i in range(6)] + [[prose(80 + i, 60), notice] for i in range(6)]
-    assert html_text.repeated_blocks(pages, 0.5, 5) == [[False] * (len(page) - 1) + [True] for page in pages]
-
-
-def test_marked_article_text_always_stays(spark):
-    shared = prose(90, 30)
-    pages = [(i, f"https://a.example/{i}", f"<{tag}><p>{shared}</p><p>{prose(i, 60)}</p></{tag}>") for i in range(12) for tag in ["article" if i % 2 else "div"]]
-    found = html_text.extract_text(spark.createDataFrame(pages, "page_id bigint, url string, html string")).collect()
-    assert {r.page_id: r.text for r in found} == {i: f"{shared}\n\n{prose(i, 60)}" if i % 2 else prose(i, 60) for i in range(12)}
+    assert html_text.repeated_blocks(pages, 0.5) == [[False] * (len(page) - 1) + [True] for page in pages]
+
+
+def test_boilerplate_inside_articles(spark):
+    """A notice in the article of every page goes, a passage that four in ten pages quote stays; so on a small and a large host."""
+    notice, quoted = "Join our weekly letter today", prose(90, 60)
+    pages, expected = [], {}
+    for host, count in (("a", 6), ("b", 60)):
+        for i in range(count):
+            parts = [prose(100 * count + i, 60), *([quoted] if i % 5 < 2 else [])]
+            expected[f"{host}{i}"] = "\n\n".join(parts)
+            pages.append((f"{host}{i}", f"https://{host}.example/{i}", "<article>" + "".join(f"<p>{part}</p>" for part in [*parts, notice]) + "</article>"))
+    found = html_text.extract_text(spark.createDataFrame(pages, "page_id string, url string, html string")).collect()
+    assert {r.page_id: r.text for r in found} == expected
+
+
+@pytest.mark.parametrize(("source", "blocks"), [
+    ('<div class="content has-sidebar"><article><p>Text</p></article></div>', ["Text"]),
+    ('<div class="sidebar"><article><p>Text</p></article></div>', ["Text"]),
+    ('<article><section id="search-algorithms">Quick sort</section><div class="related-work">Earlier papers</div></article>', ["Quick sort", "Earlier papers"]),
+    ("<article><p>So <math><mi>a</mi><mo>=</mo><mn>1</mn></math>.</p></article>", ["So a=1."]),
+    ('<main><article>News</article><article class="comment">First!</article><article hidden>Old</article></main>', ["News"]),
+    ('<article>News<div class="comment-list"><p>Mine</p></div><div class="cookie-notice">Accept</div></article>', ["News"]),
+    ('<article class="promo">Text</article><article hidden>Old</article>', ["Text"]),
+])
+def test_names_support_but_do_not_decide(source, blocks):
+    assert html_text.page_blocks(source) == blocks
 
 
 def test_boilerplate_lines(spark):
