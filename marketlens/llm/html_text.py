@@ -97,8 +97,9 @@ def page_blocks(source: str | None) -> list[str]:
             close()
         article = tag in ("article", "main")
         if opens and attributes and tag not in VOID and tag not in ("html", "body"):
-            by_name = is_beside(attributes) and not (article and not main)
-            if by_name or HIDDEN.search(attributes):
+            hidden = HIDDEN.search(attributes)
+            by_name = not hidden and is_beside(attributes) and not (article and not main)
+            if by_name or hidden:
                 skipped, depth = tag, 1
                 continue
         if article:

@@ -261,6 +261,15 @@ def test_boilerplate_lines(spark):
     assert found[50] == found[58] == "copied\npage" and found[90] is None and found[91] == "" and found[None] == ""
 
 
+def test_boilerplate_share_is_judged_alike_at_every_size(spark):
+    """Lines on three pages: boilerplate where that is all a site has, chance where it has many; a column may have any name."""
+    rows = [(f"{site}{i}", site, f"own {i}\nRead more" if i < 3 else f"own {i}", 1) for site, pages in (("a", 3), ("b", 60)) for i in range(pages)]
+    frame = spark.createDataFrame(rows, "doc_id string, source string, text string, _common0 int")
+    found = {r.doc_id: r.text for r in line_dedup.drop_boilerplate(frame).collect()}
+    assert [found[f"a{i}"] for i in range(3)] == ["own 0\nRead more", "own 1", "own 2"]
+    assert all(found[doc_id] == text for doc_id, _, text, _ in rows if doc_id.startswith("b"))
+
+
 def test_quality_model_separates_held_out_texts(spark):
     texts = [(prose(i, 60), 1) for i in range(400)] + [(" ".join([prose(i, 1)] * 40) + " $$$ ###", 0) for i in range(200)] + [(None, 0), ("", 0), ("unlabelled", None)]
     rows = spark.createDataFrame(texts, "text string, label int").select("label", quality.statistics_column(F.col("text")).alias("statistics"))
