@@ -26,7 +26,7 @@ PIECES = bytes(b + 32 if 65 <= b <= 90 else 32 if b == 9 else 10 if b in b".,;:!
 VALUES = np.frombuffer(shake_256(b"phrase fingerprints").digest(2 * 256 * 8), np.uint64).reshape(2, 256)
 BASES = (0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9)
 #: Bytes of text hashed at once, and phrases counted in a task before they are passed on.
-BUFFER_BYTES, HELD_PHRASES = 1 << 20, 1_500_000
+BUFFER_BYTES, HELD_PHRASES = 1 << 19, 1_500_000
 #: Size of the filter of frequent phrases: 2**26 bits, 8 MB.
 FILTER_BITS = 26
 
@@ -68,7 +68,7 @@ def find_phrases(texts: list[bytes | None], salts: np.ndarray, sizes: tuple[int,
     #: How many words from each one on lie in the same piece.
     joined = np.append(start[1:] == end[:-1] + 1, False) & (data[end] == 32) if len(start) else start.astype(bool)
     prefixes = []
-    for values, (power, inverse) in zip(VALUES, powers(1 << max(20, len(data).bit_length()))):
+    for values, (power, inverse) in zip(VALUES, powers(1 << max(19, len(data).bit_length()))):
         prefixes.append((np.concatenate([np.zeros(1, np.uint64), np.cumsum(values[data] * power[: len(data)])]), inverse))
 
     def hashed(which: int, first: np.ndarray, last: np.ndarray) -> np.ndarray:
