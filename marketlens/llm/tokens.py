@@ -49,21 +49,16 @@ class WordEncoder:
 
     def recall(self, words: set[str]) -> set[str]:
         """Move those of ``words`` that the older generation holds to the newer one; return the unknown ones."""
-        unknown = set()
-        for word in words:
-            ids = self.older.get(word)
-            if ids is None:
-                unknown.add(word)
-            else:
-                self.newer[word] = ids
-        return unknown
+        known = self.older.keys() & words
+        self.newer.update(zip(known, map(self.older.__getitem__, known)))
+        return words - known
 
     def learn(self, words: set[str]) -> None:
         """Put the ids of ``words``, which the newer generation lacks, into it."""
         unknown = self.recall(words)
         plain = {word for word in unknown if word.isascii() and word.isalpha()}
         split = {word: PIECES.findall(word) for word in unknown - plain}
-        new = list(plain | self.recall({piece for pieces in split.values() for piece in pieces if piece not in self.newer and piece not in plain}))
+        new = list(plain | self.recall(set().union(*split.values()).difference(self.newer) - plain))
         for at in range(0, len(new), 5000):
             part = new[at : at + 5000]
             ids = np.array(self.bare.encode_batch_fast([" ".join(part)], add_special_tokens=False)[0].ids, np.int64)
@@ -90,7 +85,7 @@ class WordEncoder:
                     words.append(None)
                 else:
                     words.append((text if text.isascii() else unicodedata.normalize("NFC", text)).lower().split())
-                    missing.update(word for word in words[-1] if word not in self.newer)
+                    missing.update(set(words[-1]).difference(self.newer))
                 held, at = held + len(text), at + 1
             if missing:
                 self.learn(missing)
