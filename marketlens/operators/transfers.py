@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numbers import from_base_units
 from .bars import keep_one
+from .percentiles import with_percentile
 
 CONTENT_KEY = ["chain", "token", "src", "dst", "ts", "amount_raw", "amount"]
 #: Which delivery of a transaction is kept; columns that the caller leaves out of the scan decide nothing.
@@ -68,15 +69,8 @@ def counterparty_totals(prepared: DataFrame) -> DataFrame:
 
 
 def liquidity_spikes(with_inflow: DataFrame, q: float = 0.95) -> DataFrame:
-    """1 where the receiver's token inflow exceeds the token's exact ``q`` percentile over rows.
-
-    Many rows share one inflow value (every transfer to the same receiver), so
-    the percentile is taken over distinct values weighted by their row counts:
-    the per-token state is one entry per distinct inflow, combined map-side.
-    """
-    weights = with_inflow.where(F.col("inflow").isNotNull()).groupBy("token", "inflow").agg(F.count(F.lit(1)).alias("_n"))
-    p = weights.groupBy("token").agg(F.percentile("inflow", q, F.col("_n")).alias("_p95"))
-    return with_inflow.join(p, "token", "left").withColumn(
+    """1 where the receiver's token inflow exceeds the token's exact ``q`` percentile over rows."""
+    return with_percentile(with_inflow, ["token"], "inflow", q, "_p95").withColumn(
         "liquidity_spike", F.when(F.col("inflow") > F.col("_p95"), 1).otherwise(0)).drop("_p95")
 
 

@@ -49,18 +49,20 @@ def counterparty_totals(spark: SparkSession, base: str) -> DataFrame:
         "tx_hash", "ts", "token", "src", "dst", "amount", "inflow", "outflow")
 
 
+def with_inflow(transfers: DataFrame) -> DataFrame:
+    """Transfers with what their receiver got of the token in all; written, since a percentile reads them twice."""
+    received = transfers.groupBy("token", "dst").agg(F.sum("amount").alias("inflow"))
+    return write_version(transfers.join(received, ["token", "dst"], "left"), "transfers_with_inflow")
+
+
 def liquidity_spikes(spark: SparkSession, base: str) -> DataFrame:
     """Transfers whose receiver inflow exceeds the token's exact 95th percentile."""
-    df = tr.counterparty_totals(prepared_transfers(spark, base))
-    return tr.liquidity_spikes(df).select("tx_hash", "ts", "token", "dst", "inflow", "liquidity_spike")
+    return tr.liquidity_spikes(with_inflow(prepared_transfers(spark, base))).select("tx_hash", "ts", "token", "dst", "inflow", "liquidity_spike")
 
 
 def liquidity_spikes_approx(spark: SparkSession, base: str) -> DataFrame:
     """Liquidity spikes against a percentile sketch, for tokens with very many transfers."""
-    p = prepared_transfers(spark, base)
-    received = p.groupBy("token", "dst").agg(F.sum("amount").alias("inflow"))
-    df = p.join(received, ["token", "dst"], "left")
-    return tr.liquidity_spikes_approx(df).select("tx_hash", "ts", "token", "dst", "inflow", "liquidity_spike")
+    return tr.liquidity_spikes_approx(with_inflow(prepared_transfers(spark, base))).select("tx_hash", "ts", "token", "dst", "inflow", "liquidity_spike")
 
 
 def transfer_edges(spark: SparkSession, base: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from marketlens.functions.numbers import from_base_units
 from marketlens.operators import graph
 from marketlens.operators import transfers as tr
+from marketlens.operators.percentiles import with_percentile
 from marketlens.plans import analysis, wallets
 
 from .helpers import TRANSFERS_DDL, hours, write_tables
@@ -123,3 +125,13 @@ def test_running_by_key_keeps_rows_without_a_key(spark):
     df = spark.createDataFrame([(None, 1, 2.0), (None, 2, None), ("a", 1, 5.0), (None, 3, 4.0)], "k string, t int, v double")
     got = {(r["k"], r["t"]): (r["_number"], r["_running"]) for r in running_by_key(df, ["k"], ["t"], "v", partitions=3).collect()}
     assert got == {(None, 1): (1, 2.0), (None, 2): (2, 2.0), (None, 3): (3, 6.0), ("a", 1): (1, 5.0)}
+
+
+def test_percentiles_by_selection_equal_the_built_in_ones(spark):
+    draw = random.Random(8)
+    rows = [(key, draw.choice([None, float(draw.randrange(30)), draw.random() * 30])) for key in ("a", "a", "a", "b", None) for _ in range(150)] + [("c", None), ("d", 4.0)]
+    df = spark.createDataFrame(rows, "key string, value double")
+    for q in (0.0, 0.5, 0.95, 1.0):
+        expected = {(r.key, r.p) for r in df.groupBy("key").agg(F.percentile("value", q).alias("p")).collect()}
+        found = with_percentile(df, ["key"], "value", q, "p")
+        assert found.count() == len(rows) and {(r.key, r.p) for r in found.select("key", "p").distinct().collect()} == expected
