@@ -17,6 +17,7 @@ from marketlens.operators.bars import prepare_bars
 from marketlens.plans import social
 from marketlens.streaming.bars import live_bar_features
 from marketlens.streaming.posts import stream_post_ingest
+from marketlens.streaming.repair import bar_features, live_feature_repair
 from marketlens.streaming.transfers import flag_blocks, stream_liquidity
 
 
@@ -142,3 +143,30 @@ def test_stream_liquidity_equals_blocks_over_the_whole_feed(spark, sf001):
     rounded_out = out.withColumn("inflow", F.round("inflow", 6))
     rounded_expected = expected.withColumn("inflow", F.round("inflow", 6))
     assert rounded_out.exceptAll(rounded_expected).count() == 0
+
+
+def test_repaired_features_equal_the_batch_rule(spark, sf001):
+    """Three series with late, revised and vanished bars, in parts, with a stop between."""
+    bars = spark.read.parquet(f"{sf001}/bars.parquet")
+    few = [r.symbol for r in bars.groupBy("symbol").count().orderBy("count", "symbol").limit(3).collect()]
+    bars = bars.where(F.col("symbol").isin(few))
+    last = bars.agg(F.max("seq")).first()[0]
+    some = bars.where("close is not null").orderBy("ts", "seq").limit(2)
+    vanished = some.withColumn("close", F.lit(None).cast("double")).withColumn("seq", F.col("seq") + last + 1)
+    bars = spark.createDataFrame(bars.union(vanished).collect(), bars.schema)
+    parts = split_into(spark, bars, "bars", 4)
+    live, state = tempfile.mkdtemp(prefix="stream-live-"), tempfile.mkdtemp(prefix="stream-state-")
+    names = sorted(os.listdir(parts))
+    for some in (names[:2], names[2:]):
+        stage(parts, live, some)
+        found = live_feature_repair(spark, live, state, max_files=1)
+    key = ["symbol", "resolution", "source", "ts"]
+    flags = live_bar_features(spark, live, state + "/live").where("event_flag is not null").select(*key, "event_flag").toPandas().set_index(key)["event_flag"].to_dict()
+    expected = {tuple(r[:4]): tuple(r[4:]) for r in bar_features(prepare_bars(bars)).collect()}
+    rows = found.collect()
+    assert {tuple(r[:4]) for r in rows} == set(expected) and len(rows) == len(expected)
+    for r in rows:
+        want = expected[tuple(r[:4])]
+        assert [r.volatility_60, r.momentum, r.volume_z] == [w if w is None else pytest.approx(w, abs=1e-9) for w in want[:3]]
+        live_flag = flags.get((*r[:3], pd.Timestamp(r.ts)))
+        assert (r.event_flag, r.live_flag, r.corrected) == (want[3], live_flag, live_flag != want[3])
