@@ -86,57 +86,87 @@ def trade_summary(trades: DataFrame, series: DataFrame, capital: float, fee: flo
         "final_capital", F.lit(float(capital)) + F.col("profit"))
 
 
+def with_brackets(events: DataFrame, size: float = 10000.0, stop: float = 0.05, target: float = 0.10,
+                  sentiment: float = 0.8, where=None) -> DataFrame:
+    """Add side, size, entry price, stop and target of the order that each row opens, NULL where it opens none.
+
+    Long on positive and short on negative extreme sentiment, with stop and target
+    set from the close; ``where`` narrows the rows that may open an order.
+    """
+    score = F.col("social_score") if where is None else F.when(where, F.col("social_score"))
+    side = F.when(score > sentiment, F.lit("long")).when(score < -sentiment, F.lit("short"))
+    long_, short = F.col("side") == "long", F.col("side") == "short"
+    return events.withColumn("side", side).withColumns({
+        "size": F.when(F.col("side").isNotNull(), F.lit(float(size))),
+        "entry_price": F.when(F.col("side").isNotNull(), F.col("close")),
+        "stop_loss": F.when(long_, (1 - stop) * F.col("close")).when(short, (1 + stop) * F.col("close")),
+        "take_profit": F.when(long_, (1 + target) * F.col("close")).when(short, (1 - target) * F.col("close")),
+    })
+
+
 def bracket_orders(events: DataFrame, size: float = 10000.0, stop: float = 0.05, target: float = 0.10,
                    sentiment: float = 0.8) -> DataFrame:
-    """Long on positive and short on negative extreme sentiment, stop and target set from the close."""
-    long_ = F.col("social_score") > sentiment
-    side = F.when(long_, F.lit("long")).when(F.col("social_score") < -sentiment, F.lit("short"))
-    return events.select(
-        *SERIES, "ts", side.alias("side"), F.lit(float(size)).alias("size"), F.col("close").alias("entry_price"),
-        F.when(long_, (1 - stop) * F.col("close")).otherwise((1 + stop) * F.col("close")).alias("stop_loss"),
-        F.when(long_, (1 + target) * F.col("close")).otherwise((1 - target) * F.col("close")).alias("take_profit"),
-    ).where(F.col("side").isNotNull())
+    """The orders of ``with_brackets`` alone."""
+    return with_brackets(events, size, stop, target, sentiment).where(F.col("side").isNotNull()).select(
+        *SERIES, "ts", "side", "size", "entry_price", "stop_loss", "take_profit")
+
+
+def first_touch(high: np.ndarray, low: np.ndarray, start: np.ndarray, above: np.ndarray, below: np.ndarray) -> np.ndarray:
+    """For each order, the first bar from ``start`` on with a high of ``above`` or a low of ``below``; -1 if none.
+
+    Highs and lows are kept for blocks of one, two, four and more bars.  A search
+    climbs to larger blocks while none is touched, then halves the touched one.
+    """
+    depth = max(len(high) - 1, 0).bit_length()
+    pad = (0, (1 << depth) - len(high))
+    blank = np.isnan(high) | np.isnan(low)
+    highs = [np.pad(np.where(blank, -np.inf, high), pad, constant_values=-np.inf)]
+    lows = [np.pad(np.where(blank, np.inf, low), pad, constant_values=np.inf)]
+    for _ in range(depth):
+        highs.append(highs[-1].reshape(-1, 2).max(1))
+        lows.append(lows[-1].reshape(-1, 2).min(1))
+
+    def touched(level: int, block: np.ndarray, of: np.ndarray) -> np.ndarray:
+        return (highs[level][block] >= above[of]) | (lows[level][block] <= below[of])
+
+    at, found = start.copy(), np.full(len(start), -1)
+    for level in range(depth + 1):
+        asked = np.flatnonzero((found < 0) & (at < len(highs[level])) & ((at % 2 == 1) | (level == depth)))
+        found[asked[touched(level, at[asked], asked)]] = level
+        at = np.where(found < 0, (at + 1) // 2, at)
+    for level in range(depth, 0, -1):
+        inside = np.flatnonzero(found >= level)
+        at[inside] = 2 * at[inside] + ~touched(level - 1, 2 * at[inside], inside)
+    return np.where(found < 0, -1, at)
 
 
 def _exits(pdf: pd.DataFrame, fee: float) -> pd.DataFrame:
     """Exit of every bracket of one series: the first later bar touching its stop or target."""
     pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
-    hi = pdf["high"].to_numpy(dtype=float)
-    lo = pdf["low"].to_numpy(dtype=float)
-    ts = pdf["ts"]
-    rows = []
-    for i in np.flatnonzero(pdf["side"].notna().to_numpy()):
-        side, entry = pdf.at[i, "side"], float(pdf.at[i, "entry_price"])
-        stop, tgt, size = float(pdf.at[i, "stop_loss"]), float(pdf.at[i, "take_profit"]), float(pdf.at[i, "size"])
-        h, lw = hi[i + 1:], lo[i + 1:]
-        with np.errstate(invalid="ignore"):
-            if side == "long":
-                s_hit, t_hit = lw <= stop, h >= tgt
-            else:
-                s_hit, t_hit = h >= stop, lw <= tgt
-        s_hit &= ~(np.isnan(h) | np.isnan(lw))
-        t_hit &= ~(np.isnan(h) | np.isnan(lw))
-        hit = np.flatnonzero(s_hit | t_hit)
-        if len(hit) == 0:
-            rows.append((pdf.at[i, "ts"], side, None, None, None, 0.0))
-            continue
-        j = hit[0]
-        reason = "stop" if s_hit[j] else "target"
-        px = stop if reason == "stop" else tgt
-        pnl = (px - entry) * size * (1.0 if side == "long" else -1.0) - fee * size * (entry + px)
-        rows.append((pdf.at[i, "ts"], side, ts.iloc[i + 1 + j], px, reason, pnl))
-    out = pd.DataFrame(rows, columns=["ts", "side", "exit_time", "exit_price", "exit_reason", "pnl"])
-    for k in SERIES:
-        out.insert(0, k, pdf.at[0, k] if len(pdf) else None)
-    return out[[*SERIES, "ts", "side", "exit_time", "exit_price", "exit_reason", "pnl"]]
+    high, low = pdf["high"].to_numpy(dtype=float), pdf["low"].to_numpy(dtype=float)
+    opened = np.flatnonzero(pdf["side"].notna().to_numpy())
+    orders = pdf.iloc[opened].reset_index(drop=True)
+    long_ = (orders["side"] == "long").to_numpy()
+    entry, size, stop, target = (orders[c].to_numpy(dtype=float) for c in ("entry_price", "size", "stop_loss", "take_profit"))
+    exit_at = first_touch(high, low, opened + 1, np.where(long_, target, stop), np.where(long_, stop, target))
+    closed = exit_at >= 0
+    stopped = np.where(long_, low[exit_at] <= stop, high[exit_at] >= stop)
+    price = np.where(stopped, stop, target)
+    pnl = (price - entry) * size * np.where(long_, 1.0, -1.0) - fee * size * (entry + price)
+    out = orders[[*SERIES, "ts", "side"]].copy()
+    out["exit_time"] = pdf["ts"].iloc[exit_at].reset_index(drop=True).where(closed)
+    out["exit_price"] = np.where(closed, price, np.nan)
+    out["exit_reason"] = pd.Series(np.where(stopped, "stop", "target"), dtype=object).where(closed, None)
+    out["pnl"] = np.where(closed, pnl, 0.0)
+    return out
 
 
 def bracket_exits(bars_with_orders: DataFrame, fee: float = 0.001, keys=None) -> DataFrame:
     """Exit time, price and reason of each bracket: the first later bar of its series touching stop or target.
 
-    A touch depends on each order's own levels, so no window frame finds it;
-    one grouped pass per series scans forward from each order (series are
-    bounded by the calendar, and orders are the rare big events).  The stop
+    A touch depends on each order's own levels, so no window frame finds it; one
+    grouped pass per series (bounded by the calendar) searches blocks of bars, in
+    time that grows with the logarithm of the series' length.  The stop
     wins when both levels are touched; untouched orders stay open with pnl 0.
     """
     keys = keys or SERIES

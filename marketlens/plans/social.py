@@ -170,7 +170,7 @@ def term_counts(spark: SparkSession, base: str, ngrams=(1, 2), min_df: int = 2,
 
 
 def topic_model(spark: SparkSession, base: str, k: int = 20, seed: int = 42) -> DataFrame:
-    """Fit an online LDA with ``k`` topics (20, 30 or 50) on post term counts; each post's topic mixture."""
+    """Learn ``k`` topics (20, 30 or 50) from all posts' terms; each post's topic mixture."""
     from ..operators.topics import fit_topics
 
     docs = posts(spark, base, "text").where(F.col("text").isNotNull())
@@ -178,7 +178,7 @@ def topic_model(spark: SparkSession, base: str, k: int = 20, seed: int = 42) ->
 
 
 def topic_tuning(spark: SparkSession, base: str, grid=None, folds: int = 5, seed: int = 42) -> DataFrame:
-    """Five-fold perplexity search over topic count, learning decay, batch fraction and offset."""
+    """Search topic count, learning decay, batch fraction and offset by perplexity over five folds."""
     from ..operators.topics import tune_topics
 
     docs = posts(spark, base, "text").where(F.col("text").isNotNull())

@@ -61,9 +61,7 @@ def bracket_signals(spark: SparkSession, base: str) -> DataFrame:
 def bracket_exits(spark: SparkSession, base: str) -> DataFrame:
     """Where each bracket order exits: the first later bar touching its stop or target."""
     b = ev.volume_sentiment_events(bars(spark, base, "volume", "social_score", "high", "low"))
-    orders = td.bracket_orders(b.where(F.col("event_flag") == ev.BIG))
-    with_orders = b.join(orders.drop("entry_price"), BAR_OUT, "left").withColumn("entry_price", F.col("close"))
-    return td.bracket_exits(with_orders)
+    return td.bracket_exits(td.with_brackets(b, where=F.col("event_flag") == ev.BIG))
 
 
 STRATEGIES = ["baseline", "bracket", "mean_reversion", "sentiment_momentum"]
@@ -74,7 +72,7 @@ def strategy_comparison(spark: SparkSession, base: str) -> DataFrame:
     b = write_version(bars(spark, base, "open", "high", "low", "volume", "social_score"), "strategy_bars")
     flagged = ev.volume_sentiment_events(b)
     orders = td.bracket_orders(flagged.where(F.col("event_flag") == ev.BIG))
-    exits = td.bracket_exits(b.join(orders.drop("entry_price"), BAR_OUT, "left").withColumn("entry_price", F.col("close")))
+    exits = td.bracket_exits(td.with_brackets(flagged, where=F.col("event_flag") == ev.BIG))
     closed = exits.where(F.col("exit_time").isNotNull()).select(*BAR_OUT, "pnl").join(
         orders.select(*BAR_OUT, "entry_price", "size"), BAR_OUT)
     trades = {

@@ -131,3 +131,17 @@ def test_granger_f_matches_least_squares(spark):
     ssr = [float(np.sum((y - m @ np.linalg.lstsq(m, y, rcond=None)[0]) ** 2)) for m in (xr, xu)]
     assert got[2][0] == 58
     assert got[2][1] == pytest.approx(((ssr[0] - ssr[1]) / 2) / (ssr[1] / (58 - 5)))
+
+
+def test_first_touch_equals_a_direct_scan():
+    rng = np.random.default_rng(5)
+    for n in (1, 2, 3, 8, 37, 200):
+        mid = 100 + rng.normal(size=n).cumsum()
+        high, low = mid + rng.random(n), mid - rng.random(n)
+        high[rng.random(n) < 0.1], low[rng.random(n) < 0.1] = np.nan, np.nan
+        start = rng.integers(1, n + 1, 300)
+        above, below = 100 + rng.integers(0, 12, 300), 100.0 - rng.integers(0, 12, 300)
+        with np.errstate(invalid="ignore"):
+            scan = [next((j for j in range(s, n) if high[j] == high[j] and low[j] == low[j] and (high[j] >= a or low[j] <= b)), -1)
+                    for s, a, b in zip(start, above, below)]
+        assert td.first_touch(high, low, start, above, below).tolist() == scan
