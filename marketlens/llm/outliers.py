@@ -1,15 +1,15 @@
 """Rule-based text statistics and robust outlier rejection, all in DataFrame functions.
 
 The location and scatter of clean text are minimum-covariance-determinant
-estimates: from a start around the medians, each step refits on the rows nearest
-to the last fit, which never raises the determinant.
+estimates: from two starts, one around the medians and one from all rows, each step
+refits on the rows nearest to the last fit, and the fit of lower determinant is kept.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..sources.tables import write_version
@@ -69,41 +69,55 @@ def distance(size: int) -> Column:
     return reduce(lambda a, b: a + b, (y * y for y in solved))
 
 
-def scatter(rows: DataFrame, size: int) -> DataFrame:
-    """Per group, the mean ``m{i}`` and Cholesky factor of the covariance, widened by ``FLOOR``."""
-    means = [F.avg(f"x{i}").alias(f"m{i}") for i in range(size)]
-    covers = [(F.coalesce(F.covar_pop(f"x{i}", f"x{j}"), F.lit(0.0)) + (FLOOR[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}") for i in range(size) for j in range(i + 1)]
-    fitted = rows.groupBy("g").agg(*means, *covers)
+def scatter(rows: DataFrame, size: int, prior: float) -> DataFrame:
+    """Per group and start, the mean ``m{i}`` and Cholesky factor of the covariance, widened by ``FLOOR``.
+
+    Each group is joined by ``prior`` imagined rows distributed like all rows of
+    its language, so the smaller a group, the closer its estimate to the language's.
+    """
+    pairs = [(i, j) for i in range(size) for j in range(i + 1)]
+    sums = {f"a{i}": F.sum(f"x{i}") for i in range(size)} | {f"b{i}{j}": F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i, j in pairs}
+    fitted = rows.groupBy("g", "l", "start").agg(F.count("*").alias("n"), *[c.alias(name) for name, c in sums.items()])
+    # One row per language, source and start from here on.
+    whole = Window.partitionBy("l", "start")
+    share = lambda name: (F.col(name) + prior * F.sum(name).over(whole) / F.sum("n").over(whole)) / (F.col("n") + prior)
+    fitted = fitted.select("g", "l", "start", *[share(name).alias(name) for name in sums])
+    covers = [(F.col(f"b{i}{j}") - F.col(f"a{i}") * F.col(f"a{j}") + (FLOOR[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}") for i, j in pairs]
+    fitted = fitted.select("g", "l", "start", *[F.col(f"a{i}").alias(f"m{i}") for i in range(size)], *covers)
     for name, entry in cholesky("c", size).items():
         fitted = fitted.withColumn(name, entry)
-    return fitted.drop(*[f"c{i}{j}" for i in range(size) for j in range(i + 1)])
+    return fitted.drop(*[f"c{i}{j}" for i, j in pairs])
 
 
-def judge_outliers(counts: DataFrame, language: str = "lang", source: str = "source", cutoff: float = 33.4, core: float = 0.75, steps: int = 4, min_rows: int = 100) -> DataFrame:
+def judge_outliers(counts: DataFrame, language: str = "lang", source: str = "source", cutoff: float = 33.4, core: float = 0.75, steps: int = 4, prior: float = 100.0) -> DataFrame:
     """Add ``base_failed``, ``distance`` and ``kept`` to ``text_counts`` rows.
 
     Texts under 50 words, or with over half their words in repeated three-word
     runs, fail outright.  The others are measured against the robust estimate of
-    their language and source, made from the ``core`` share nearest to it; above
-    ``cutoff`` (a chi-squared value of four dimensions, one in a million) they
-    are rejected.  Sources with fewer than ``min_rows`` rows in a language share
-    one estimate.
+    their language and source, made from the ``core`` share nearest to it (rows
+    that tie at its edge all count); above ``cutoff`` (a chi-squared value of four
+    dimensions, one in a million) they are rejected.  ``prior`` is the weight, in
+    rows, of the language's own estimate in that of each source.
     """
     size = len(FLOOR)
+    xs = [f"x{i}" for i in range(size)]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
-    groups = counts.groupBy(text(language).alias("_l"), text(source).alias("_s")).agg(F.count("*").alias("_n"))
-    groups = write_version(groups.select("_l", "_s", F.when(F.col("_n") >= min_rows, F.to_json(F.array("_l", "_s"))).otherwise(F.to_json(F.array("_l"))).alias("g")), "outlier_groups")
-    rows = counts.withColumns({"base_failed": failed, "_l": text(language), "_s": text(source)}).join(groups, ["_l", "_s"]).drop("_l", "_s")
-    rows = rows.withColumns({f"x{i}": x for i, x in enumerate(vector())})
-    clean = rows.where("not base_failed").select("g", *[f"x{i}" for i in range(size)])
-    middle = clean.groupBy("g").agg(*[F.percentile_approx(f"x{i}", 0.5).alias(f"m{i}") for i in range(size)])
-    fit = middle.withColumns({f"l{i}{j}": F.lit(FLOOR[i] if i == j else 0.0) for i in range(size) for j in range(i + 1)})
+    rows = counts.withColumns({"base_failed": failed, "l": text(language), "g": F.to_json(F.array(text(language), text(source)))})
+    rows = rows.withColumns(dict(zip(xs, vector())))
+    clean = rows.where("not base_failed").select("g", "l", *xs)
+    middle = clean.groupBy("g", "l").agg(F.count("*").alias("n"), *[F.percentile_approx(x, 0.5).alias(x) for x in xs])
+    common = clean.groupBy("l").agg(*[F.percentile_approx(x, 0.5).alias(f"all_{x}") for x in xs])
+    middle = middle.join(common, "l").select("g", "l", F.lit(0).alias("start"), *[((F.col("n") * F.col(x) + prior * F.col(f"all_{x}")) / (F.col("n") + prior)).alias(f"m{i}") for i, x in enumerate(xs)])
+    around_medians = middle.withColumns({f"l{i}{j}": F.lit(FLOOR[i] if i == j else 0.0) for i in range(size) for j in range(i + 1)})
+    fit = around_medians.unionByName(scatter(clean.withColumn("start", F.lit(1)), size, prior))
     for _ in range(steps):
-        fit = write_version(fit, "outlier_fit")
-        near = clean.join(fit, "g").select("g", *[f"x{i}" for i in range(size)], distance(size).alias("d"))
-        limit = near.groupBy("g").agg(F.percentile_approx("d", core).alias("limit"))
-        fit = scatter(near.join(limit, "g").where("d <= limit"), size)
-    judged = rows.join(write_version(fit, "outlier_fit"), "g", "left").withColumn("distance", distance(size))
+        near = clean.join(write_version(fit, "outlier_fit"), ["g", "l"]).select("g", "l", "start", *xs, distance(size).alias("d"))
+        limit = write_version(near.groupBy("g", "start").agg(F.percentile_approx("d", core).alias("limit")), "outlier_limit")
+        fit = scatter(near.join(limit, ["g", "start"]).where("d <= limit"), size, prior)
+    parts = [c for c in fit.columns if c not in ("g", "l", "start")]
+    volume = reduce(lambda a, b: a * b, (F.col(f"l{i}{i}") for i in range(size)))
+    best = fit.groupBy("g").agg(F.min_by(F.struct(*parts), F.struct(volume, "start")).alias("fit")).select("g", "fit.*")
+    judged = rows.drop("l").join(write_version(best, "outlier_fit"), "g", "left").withColumn("distance", distance(size))
     kept = ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= cutoff)
     return judged.select(*counts.columns, "base_failed", "distance", kept.alias("kept"))

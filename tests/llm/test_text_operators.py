@@ -128,6 +128,15 @@ def test_rule_statistics_and_outliers(spark, documents):
     assert {r.doc_id for r in judged if not r.kept} == {1000 + i for i in range(10)}
 
 
+def test_small_sources_are_judged_by_their_own_style(spark):
+    """A source of 30 texts full of symbols keeps them, though they are far from all other sources of the language."""
+    rows = [(100 * k + i, prose(100 * k + i, 90 + i), "en", name, None, None) for k, name in enumerate("cdef") for i in range(60)]
+    rows += [(1000 + i, prose(i, 90 + i).replace(" ", "### "), "en", "b", None, None) for i in range(30)]
+    rows += [(2000, prose(7, 90).replace(" ", "### "), "en", "c", None, None)]
+    judged = outliers.judge_outliers(outliers.text_counts(spark.createDataFrame(rows, SCHEMA))).collect()
+    assert [r.doc_id for r in judged if not r.kept] == [2000]
+
+
 def test_pieces_are_the_tokenizers_ids_and_lie_gapless(spark, documents):
     tokenizer = Tokenizer.from_file(vocabulary_path())
     odd = spark.createDataFrame([(100, "It's <|endoftext|> ΑΣ we'll 12ab\x1cx á ÉCOLE don't..."), (101, "ÀB'S l'été 3½")], "doc_id bigint, text string")
