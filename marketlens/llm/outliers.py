@@ -69,18 +69,23 @@ def distance(size: int) -> Column:
     return reduce(lambda a, b: a + b, (y * y for y in solved))
 
 
+def of_language(value: Column, *keys: str) -> Column:
+    """What ``value`` is in the row of the language's own group."""
+    return F.max(F.when(F.col("g") == F.col("l"), value)).over(Window.partitionBy("l", *keys))
+
+
 def scatter(rows: DataFrame, size: int, prior: float) -> DataFrame:
     """Per group and start, the mean ``m{i}`` and Cholesky factor of the covariance, widened by ``FLOOR``.
 
-    Each group is joined by ``prior`` imagined rows distributed like all rows of
-    its language, so the smaller a group, the closer its estimate to the language's.
+    Each source is joined by ``prior`` imagined rows distributed like those that its
+    language's own group (``g`` equal to ``l``) was given, so the smaller a source,
+    the closer its estimate to the language's.
     """
     pairs = [(i, j) for i in range(size) for j in range(i + 1)]
     sums = {f"a{i}": F.sum(f"x{i}") for i in range(size)} | {f"b{i}{j}": F.sum(F.col(f"x{i}") * F.col(f"x{j}")) for i, j in pairs}
     fitted = rows.groupBy("g", "l", "start").agg(F.count("*").alias("n"), *[c.alias(name) for name, c in sums.items()])
     # One row per language, source and start from here on.
-    whole = Window.partitionBy("l", "start")
-    share = lambda name: (F.col(name) + prior * F.sum(name).over(whole) / F.sum("n").over(whole)) / (F.col("n") + prior)
+    share = lambda name: (F.col(name) + prior * of_language(F.col(name) / F.col("n"), "start")) / (F.col("n") + prior)
     fitted = fitted.select("g", "l", "start", *[share(name).alias(name) for name in sums])
     covers = [(F.col(f"b{i}{j}") - F.col(f"a{i}") * F.col(f"a{j}") + (FLOOR[i] ** 2 if i == j else 0.0)).alias(f"c{i}{j}") for i, j in pairs]
     fitted = fitted.select("g", "l", "start", *[F.col(f"a{i}").alias(f"m{i}") for i in range(size)], *covers)
@@ -103,12 +108,11 @@ def judge_outliers(counts: DataFrame, language: str = "lang", source: str = "sou
     xs = [f"x{i}" for i in range(size)]
     failed = (F.col("n_words") < 50) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
     text = lambda name: F.coalesce(F.col(name).cast("string"), F.lit(""))
-    rows = counts.withColumns({"base_failed": failed, "l": text(language), "g": F.to_json(F.array(text(language), text(source)))})
+    rows = counts.withColumns({"base_failed": failed, "l": F.to_json(F.array(text(language))), "g": F.to_json(F.array(text(language), text(source)))})
     rows = rows.withColumns(dict(zip(xs, vector())))
-    clean = rows.where("not base_failed").select("g", "l", *xs)
+    clean = rows.where("not base_failed").select(F.explode(F.array("g", "l")).alias("g"), "l", *xs)
     middle = clean.groupBy("g", "l").agg(F.count("*").alias("n"), *[F.percentile_approx(x, 0.5).alias(x) for x in xs])
-    common = clean.groupBy("l").agg(*[F.percentile_approx(x, 0.5).alias(f"all_{x}") for x in xs])
-    middle = middle.join(common, "l").select("g", "l", F.lit(0).alias("start"), *[((F.col("n") * F.col(x) + prior * F.col(f"all_{x}")) / (F.col("n") + prior)).alias(f"m{i}") for i, x in enumerate(xs)])
+    middle = middle.select("g", "l", F.lit(0).alias("start"), *[((F.col("n") * F.col(x) + prior * of_language(F.col(x))) / (F.col("n") + prior)).alias(f"m{i}") for i, x in enumerate(xs)])
     around_medians = middle.withColumns({f"l{i}{j}": F.lit(FLOOR[i] if i == j else 0.0) for i in range(size) for j in range(i + 1)})
     fit = around_medians.unionByName(scatter(clean.withColumn("start", F.lit(1)), size, prior))
     for _ in range(steps):
