@@ -67,8 +67,10 @@ def test_grouped_kmeans_is_a_stable_partition_per_group(spark):
                 x = [float(v) for v in rng.normal(size=3) + rng.integers(0, 3) * 5]
             rows.append((g, i, *x))
     df = spark.createDataFrame(rows, "g string, i int, a double, b double, c double")
-    # A bound of 10 rows sends the large group through the distributed path.
     out = kmeans.grouped_kmeans(df, ["g"], ["a", "b", "c"], 3).toPandas()
+    # A bound of 10 rows sends the large group through the distributed path.
+    spread = kmeans.grouped_kmeans(df, ["g"], ["a", "b", "c"], 3, rows_a_task=10).toPandas()
+    assert sorted(map(tuple, out.to_numpy().tolist())) == sorted(map(tuple, spread.to_numpy().tolist()))
     for g, part in out.groupby("g"):
         pts = part[["a", "b", "c"]].to_numpy()
         labels = part["cluster"].to_numpy()
@@ -79,6 +81,12 @@ def test_grouped_kmeans_is_a_stable_partition_per_group(spark):
         assert means == sorted(means)
 
 
+def test_groups_below_the_least_size_are_one_cluster(spark):
+    df = spark.createDataFrame([("few", float(i)) for i in range(5)] + [(None, float(i)) for i in range(6)], "g string, a double")
+    out = kmeans.grouped_kmeans(df, ["g"], ["a"], 3, min_rows=6).toPandas()
+    assert len(out) == 11 and set(out[out["g"] == "few"]["cluster"]) == {0} and set(out[out["g"].isna()]["cluster"]) == {0, 1, 2}
+
+
 def brute_kendall(x, y):
     conc = disc = tx = ty = 0
     for i, j in itertools.combinations(range(len(x)), 2):
