@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..sources.payloads import is_valid_json, unique_payloads
-from ..sources.store import TABLES, add_to_table, refresh_table, without_keys
+from ..sources.store import TABLES, add_to_table, refresh_table
 from ..sources.tables import landed_table, path_matches
 from . import feeds, ingest
 from .market import bars
@@ -44,12 +44,11 @@ def store_refresh(spark: SparkSession, base: str) -> DataFrame:
     for table, jobs in FEEDING_JOBS.items():
         key = list(TABLES[table].key)
         given = " and ".join(f"{k} is not null" for k in key)
-        found = reduce(DataFrame.union, [job(spark, base).select(*key) for job in jobs]).where(given).distinct()
-        stored = found.limit(0)
+        keys = reduce(DataFrame.union, [job(spark, base).select(*key) for job in jobs]).withColumn("held", F.lit(0))
         if path_matches(spark, f"{base.rstrip('/')}/{table}.parquet"):
-            stored = landed_table(spark, base, table).where(given).select(*key).distinct()
-        both = stored.select(F.lit(1).alias("stored"), F.lit(0).alias("added")).union(without_keys(found, stored, key).select(F.lit(0), F.lit(1)))
-        counts = both.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("stored", "added")])
+            keys = landed_table(spark, base, table).select(*key, F.lit(1).alias("held")).union(keys)
+        held = keys.where(given).groupBy(*key).agg(F.max("held").alias("held"))
+        counts = held.agg(F.count_if(F.col("held") == 1).alias("stored"), F.count_if(F.col("held") == 0).alias("added"))
         reports.append(counts.select(F.lit(table).alias("table_name"), "stored", "added", (F.col("stored") + F.col("added")).alias("total")))
         refresh_table(spark, base, table)
     return reduce(DataFrame.union, reports)

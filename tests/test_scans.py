@@ -1,4 +1,4 @@
-"""What the scans of large tables read: only the columns a job needs, and only the rows it keeps."""
+"""What plans over large tables do: read only the columns and rows a job needs, parse a text once, shuffle keys once."""
 
 from __future__ import annotations
 
@@ -6,7 +6,9 @@ import re
 
 import pytest
 
-from marketlens.plans import analysis, market, patterns, social, wallets
+from marketlens.functions.times import TEXT_FORMATS
+from marketlens.plans import analysis, feeds, market, patterns, social, wallets
+from marketlens.sources.store import without_keys
 
 
 def scans(df, table: str) -> list[str]:
@@ -41,3 +43,22 @@ def test_event_bars_are_filtered_by_the_scan(spark, sf0001):
 def test_replay_is_filtered_by_the_scan(spark, sf0001):
     found = scans(analysis.event_replay(spark, sf0001), "payloads")
     assert found and all("GreaterThanOrEqual(fetched_at" in line for line in found)
+
+
+def test_vendor_bars_parse_each_time_once(spark, sf0001):
+    """The filter on finished bars doesn't repeat the parsers of the columns it reads."""
+    plan = feeds.vendor_bar_rows(feeds.feed_payloads(spark, sf0001))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("gettimestamp(") == len(TEXT_FORMATS)
+
+
+def test_held_keys_are_shuffled_once(spark):
+    rows = spark.createDataFrame([(None, 1.0, "a"), ("x", None, "b"), ("x", 2.0, "c"), (None, None, "d"), ("y", 0.0, "e")], "k string, n double, v string")
+    held = spark.createDataFrame([("x", None), ("x", None), (None, None), ("y", -0.0)], "k string, n double")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert {r.v for r in without_keys(rows, held, ["k", "n"]).collect()} == {"a", "c"}
+        plan = without_keys(rows.drop("n"), held, ["k"])._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning") == 2
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
